@@ -1,0 +1,28 @@
+"""The core line rules and aggregations against the DuckDB statements."""
+
+from __future__ import annotations
+
+import pytest
+
+from loopcount import catalog
+from loopcount.operators.reference_sql import statement
+
+from .conftest import assert_same_rows, duck
+
+CORE = [
+    "site_slot_volumes",
+    "parse_reading_lines",
+    "quarantine_bad_lines",
+    "daily_site_volume",
+    "hourly_site_volume",
+    "hourly_pivot",
+    "detector_daily_volume",
+    "deduplicated_site_volumes",
+    "slot_counts",
+]
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_matches_reference_sql(spark, sf001, name):
+    df = getattr(catalog, name)(spark, sf001)
+    assert_same_rows(df, duck(sf001), statement(name))
