@@ -4,13 +4,16 @@ A line is comma-separated text: field 0 the site number (kept verbatim),
 field 1 the reading date (anything after its first white space is
 dropped), field 2 the detector number and fields 3 to 98 the counts of
 the 96 quarter hours from 00:00 to 23:45.  Double quotes are deleted
-before splitting, so a quoted thousands separator splits a cell in two,
-exactly as the controllers' files are read by the original tooling.
-
-Every expression here is a Spark built-in, generated statically for the
-96 cells: higher-order functions (``transform``/``aggregate``) are avoided
-on purpose because they are evaluated outside whole-stage code generation
-and cost an order of magnitude more per cell.
+before splitting, so a quoted thousands separator splits a cell in two.
+
+The expressions are compact on purpose.  Unrolling 96 per-cell checks
+produces generated code beyond the JVM's 64 KB method limit once it is
+fused with the aggregation, and Spark then falls back to a far slower
+path.  So validity is one regular expression over the line, parsing is
+one array cast, and cell kinds are a few regex passes -- each a single
+built-in that loops over the cells inside the JVM.  Higher-order
+functions (``transform``/``aggregate``) are avoided as well: they run
+outside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -24,17 +27,40 @@ SLOTS = 96
 FIRST_CELL = 3
 """0-based field index of the count of slot 0."""
 
-INT_MAX = 2147483647
-"""Largest count a cell may hold (32-bit signed)."""
-
 DATE_PATTERN = "yyyy-M-d"
 """Reading dates are year-month-day; month and day may lack leading zeros."""
 
+# A cell after quote removal: spaces, then either nothing, a '-' and
+# anything (a fault code such as -1022), or an optional '+', leading zeros
+# and a number from 0 to 2147483647; then spaces.  The number alternatives
+# spell out the 32-bit bound digit by digit.
+_INT_0_TO_MAX = (
+    "(?:[0-9]{1,9}|1[0-9]{9}|20[0-9]{8}|21[0-3][0-9]{7}|214[0-6][0-9]{6}"
+    "|2147[0-3][0-9]{5}|21474[0-7][0-9]{4}|214748[0-2][0-9]{3}"
+    "|2147483[0-5][0-9]{2}|21474836[0-3][0-9]|214748364[0-7])"
+)
+CELL_RE = rf" *(?:-[^,]*|\+?0*{_INT_0_TO_MAX}|) *"
+_HEAD_RE = "[^,]*,[^,]*,[^,]*"
+_GOOD_CELL = rf",{CELL_RE}(?=,|$)"
+
+CELLS_OK_RE = (
+    rf"^(?:[^,]*(?:,[^,]*)?|{_HEAD_RE}(?:(?:{_GOOD_CELL}){{96}}+(?:,.*)?|(?:{_GOOD_CELL}){{0,95}}+))$"
+)
+"""Cells are good when the first 96 after field 2 all match (more fields
+may follow), or when fewer exist and all match.  Possessive quantifiers
+keep matching linear."""
+
+_GOOD_PREFIX_RE = rf"^({_HEAD_RE}(?:{_GOOD_CELL})*+)"
 
-def split_fields(value: Column) -> Column:
-    """Delete every double quote, then split on every comma (trailing
-    empty fields kept)."""
-    return F.split(F.replace(value, F.lit('"'), F.lit("")), ",", -1)
+
+def unquoted(value: Column) -> Column:
+    """The line text with every double quote deleted."""
+    return F.replace(value, F.lit('"'), F.lit(""))
+
+
+def split_fields(text: Column) -> Column:
+    """Split quote-free text on every comma, trailing empty fields kept."""
+    return F.split(text, ",", -1)
 
 
 def field(fields: Column, index: int) -> Column:
@@ -64,52 +90,57 @@ def detector(fields: Column) -> Column:
     return F.trim(field(fields, 2))
 
 
-def cell(fields: Column, slot: int) -> Column:
-    """Trimmed text of the cell of ``slot``; null where the line is short."""
-    return F.trim(field(fields, FIRST_CELL + slot))
+def cells_ok(text: Column) -> Column:
+    """True when every cell among fields 3 to 98 of the quote-free line
+    text is good."""
+    return text.rlike(CELLS_OK_RE)
+
 
+def first_bad_field(text: Column) -> Column:
+    """0-based field index of the first bad cell: the number of fields in
+    the longest good prefix of the quote-free text (three head fields plus
+    the good cells).  Meaningful only where ``cells_ok`` is false."""
+    prefix = F.regexp_extract(text, _GOOD_PREFIX_RE, 1)
+    return F.size(F.split(prefix, ",", -1))
 
-def clean_cell(fields: Column, slot: int) -> Column:
-    """Cleaned count of one cell.
 
-    Absent, empty and ``-``-prefixed cells (fault codes such as ``-1022``)
-    are 0.  Anything else must be an optional ``+`` and digits worth at
-    most 2147483647, which is exactly what an integer ``try_cast`` of the
-    trimmed text accepts; a bad cell gives null.
-    """
-    t = cell(fields, slot)
-    return F.when(t.isNull() | (t == "") | t.startswith("-"), F.lit(0)).otherwise(t.try_cast("int"))
+def raw_counts(fields: Column) -> Column:
+    """``array<int>`` of the 96 cells parsed by one array cast, absent cells
+    padded as ``0``.  Empty and ``-`` cells parse to null or a negative
+    number; ``clean`` maps both to 0.  Only meaningful for good cells."""
+    cells = F.slice(fields, FIRST_CELL + 1, SLOTS)
+    padded = F.concat(cells, F.array_repeat(F.lit("0"), F.lit(SLOTS) - F.size(cells)))
+    return padded.try_cast("array<int>")
 
 
-def clean_counts(fields: Column) -> Column:
-    """``array<int>`` of the 96 cleaned counts; an element is null where
-    the cell is bad."""
-    return F.array(*[clean_cell(fields, s) for s in range(SLOTS)])
+def clean(raw: Column, slot: int) -> Column:
+    """Cleaned count of ``slot`` from ``raw_counts``: null and negative
+    values (empty and fault cells) become 0."""
+    return F.greatest(F.coalesce(F.get(raw, F.lit(slot)), F.lit(0)), F.lit(0))
 
 
-def first_bad_field(counts: Column) -> Column:
-    """0-based field index of the first bad cell, null when all are good."""
-    return F.coalesce(
-        *[F.when(F.get(counts, F.lit(s)).isNull(), F.lit(FIRST_CELL + s)) for s in range(SLOTS)]
-    )
+def clean_counts(raw: Column) -> Column:
+    """The 96 cleaned counts as an array."""
+    return F.array(*[clean(raw, s) for s in range(SLOTS)])
 
 
 def cell_flags(fields: Column) -> Column:
     """One character per slot describing its cell, as a 96-character string:
     ``a`` absent, ``e`` empty after trimming, ``f`` faulty (starts with
-    ``-``), ``v`` a value.  Run and count questions (longest gap, missing
-    share) then become string functions on one short value per line."""
-    parts = []
-    for s in range(SLOTS):
-        raw = field(fields, FIRST_CELL + s)
-        t = F.trim(raw)
-        parts.append(
-            F.when(raw.isNull(), F.lit("a"))
-            .when(t == "", F.lit("e"))
-            .when(t.startswith("-"), F.lit("f"))
-            .otherwise(F.lit("v"))
-        )
-    return F.concat(*parts)
+    ``-`` after trimming), ``v`` anything else.  Run and count questions
+    (longest gap, missing share) then become string functions on one short
+    value per line.
+
+    Quotes never survive into the fields, so ``"`` safely tags each cell
+    while the kinds are decided in three regular-expression passes."""
+    cells = F.slice(fields, FIRST_CELL + 1, SLOTS)
+    t = F.concat(F.lit(","), F.array_join(cells, ","), F.lit(","))
+    t = F.regexp_replace(t, ", *(?=,)", ',"e')
+    t = F.regexp_replace(t, ", *-[^,]*(?=,)", ',"f')
+    t = F.regexp_replace(t, ',(?!")[^,]*(?=,)', ',"v')
+    t = F.regexp_replace(t, '[,"]', "")
+    t = F.when(F.size(cells) == 0, F.lit("")).otherwise(t)
+    return F.rpad(t, SLOTS, "a")
 
 
 def count_chars(text: Column, chars: str) -> Column:
@@ -123,15 +154,14 @@ def longest_run(flags: Column, chars: str) -> Column:
 
     After mapping the flagged characters to ``x`` every run is a string of
     ``x`` alone, so the lexicographic maximum of the runs is the longest
-    one -- no higher-order function needed.
-    """
+    one."""
     marked = F.translate(flags, chars, "x" * len(chars))
     return F.coalesce(F.array_max(F.split(marked, "[^x]+", -1)), F.lit(""))
 
 
 def run_start(flags: Column, chars: str, run: Column) -> Column:
     """0-based slot where the first occurrence of ``run`` (a string of
-    ``x``) begins, i.e. the start of the earliest run of maximal length;
-    null when ``run`` is empty."""
+    ``x``) begins -- the start of the earliest run of maximal length; null
+    when ``run`` is empty."""
     marked = F.translate(flags, chars, "x" * len(chars))
     return F.when(F.length(run) > 0, F.position(run, marked) - 1)

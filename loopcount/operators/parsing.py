@@ -33,13 +33,15 @@ BLANK = "blank"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines plus ``status``, ``reason``, ``bad_field``, ``site_no``,
-    ``reading_date``, ``detector``, ``counts`` (96 cleaned ints),
-    ``cells_present``, ``n_fields``, ``fields`` and ``flags``.
+    """Raw lines plus ``status`` (valid / invalid / blank), ``reason``,
+    ``bad_field``, ``site_no``, ``reading_date``, ``detector``, ``counts``
+    (96 cleaned ints), ``cells_present``, ``n_fields``, ``fields`` and
+    ``flags`` (one character per cell: absent, empty, faulty, value).
 
     Extra input columns pass through unchanged.
     """
-    staged = lines.withColumn("fields", C.split_fields(F.col("value")))
+    staged = lines.withColumn("_text", C.unquoted(F.col("value")))
+    staged = staged.withColumn("fields", C.split_fields(F.col("_text")))
     staged = staged.select(
         "*",
         C.is_blank(F.col("value")).alias("_blank"),
@@ -47,24 +49,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         C.field(F.col("fields"), 0).alias("site_no"),
         C.reading_date(F.col("fields")).alias("reading_date"),
         C.detector(F.col("fields")).alias("detector"),
-        C.clean_counts(F.col("fields")).alias("counts"),
+        C.cells_ok(F.col("_text")).alias("_cells_ok"),
+        C.raw_counts(F.col("fields")).alias("_raw"),
         C.cell_flags(F.col("fields")).alias("flags"),
     )
-    bad_field = C.first_bad_field(F.col("counts"))
     reason = (
         F.when(F.col("_blank"), F.lit(None).cast("string"))
         .when(F.col("n_fields") < 2, F.lit("too_few_fields"))
         .when(F.col("reading_date").isNull(), F.lit("bad_date"))
-        .when(bad_field.isNotNull(), F.lit("bad_cell"))
+        .when(~F.col("_cells_ok"), F.lit("bad_cell"))
     )
     parsed = staged.select(
-        "*",
+        *[c for c in staged.columns if c not in ("_raw", "_cells_ok", "_text", "_blank")],
+        C.clean_counts(F.col("_raw")).alias("counts"),
         F.when(F.col("_blank"), F.lit(BLANK)).when(reason.isNull(), F.lit(VALID)).otherwise(F.lit(INVALID)).alias("status"),
         reason.alias("reason"),
-        F.when(reason == "bad_cell", bad_field).alias("bad_field"),
+        F.when(reason == "bad_cell", C.first_bad_field(F.col("_text"))).alias("bad_field"),
         F.least(F.greatest(F.col("n_fields") - C.FIRST_CELL, F.lit(0)), F.lit(C.SLOTS)).alias("cells_present"),
     )
-    return parsed.drop("_blank")
+    return parsed
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
