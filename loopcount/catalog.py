@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import sources as S
-from .operators import dictionaries, features, parsing, profiles, quality, spatial, volumes
+from .operators import dictionaries, estimates, features, parsing, profiles, quality, spatial, volumes
 
 
 def site_slot_volumes(spark: SparkSession, base: str) -> DataFrame:
@@ -220,3 +220,33 @@ def nearest_sites(spark: SparkSession, base: str) -> DataFrame:
 
 def site_proximity_groups(spark: SparkSession, base: str) -> DataFrame:
     return spatial.proximity_groups(dictionaries.located_sites(S.site_points(spark, base)))
+
+
+# --- approximate summaries and estimates ------------------------------------------
+
+def approx_distinct_sites_per_day(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_distinct_sites_per_day(S.reading_lines(spark, base))
+
+
+def approx_slot_volume_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_slot_volume_quantiles(S.reading_lines(spark, base))
+
+
+def approx_distinct_detectors_per_site(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_distinct_detectors_per_site(S.reading_lines(spark, base))
+
+
+def detector_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.detector_anomaly_scores(S.reading_lines(spark, base))
+
+
+def imputed_site_volumes(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.imputed_site_volumes(S.reading_lines(spark, base))
+
+
+def volume_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.volume_forecast(S.reading_lines(spark, base))
+
+
+def site_profile_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.site_profile_clusters(S.reading_lines(spark, base))
