@@ -81,13 +81,28 @@ def top_sites_per_day(lines: DataFrame, k: int = 10) -> DataFrame:
 
 
 def site_volume_percent_rank(lines: DataFrame) -> DataFrame:
-    """Each site's percent rank among all sites of the same day."""
+    """Each site's percent rank among all sites of the same day.
+
+    ``rank`` is 1 plus the number of sites with a strictly smaller volume
+    that day.  Rather than sorting every site of a day in one task, sites
+    are first counted per day and volume (a partial aggregation); the
+    running count of smaller volumes is taken over those distinct volumes,
+    whose number is bounded by the range of volumes, not by the sites, and
+    joined back."""
     d = daily_site_volume(lines)
-    w = Window.partitionBy("reading_date").orderBy("daily_volume")
-    return d.select(
+    hist = d.groupBy("reading_date", "daily_volume").agg(F.count(F.lit(1)).alias("_k"))
+    w = Window.partitionBy("reading_date").orderBy("daily_volume").rowsBetween(Window.unboundedPreceding, -1)
+    below = hist.select(
+        "reading_date", "daily_volume",
+        F.coalesce(F.sum("_k").over(w), F.lit(0)).alias("_below"),
+        F.sum("_k").over(Window.partitionBy("reading_date")).alias("_n"),
+    )
+    j = d.join(below, ["reading_date", "daily_volume"])
+    rank = F.col("_below") + 1
+    return j.select(
         "site_no", "reading_date", "daily_volume",
-        F.rank().over(w).cast("int").alias("rank"),
-        F.percent_rank().over(w).alias("percent_rank"),
+        rank.cast("int").alias("rank"),
+        F.when(F.col("_n") > 1, (rank - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0)).alias("percent_rank"),
     )
 
 

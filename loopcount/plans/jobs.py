@@ -164,3 +164,53 @@ def reload_late_dates(spark: SparkSession, lines: DataFrame, table: str, since:
     feature_table.ensure_feature_table(spark, table)
     n = feature_table.upsert_features(spark, batch, table)
     return JobResult(n, 0)
+
+
+OUTPUT_FORMATS = ("pairs", "sorted_tsv")
+
+
+def run_volume_job(
+    spark: SparkSession,
+    readings_path: str,
+    *,
+    output_path: str | None = None,
+    output_format: str = "pairs",
+    table: str | None = None,
+    overwrite: bool = False,
+    partitions: int | None = None,
+    dictionary_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> int:
+    """Raw count files to stored totals in one call.
+
+    Reads the files at ``readings_path`` (optionally into ``partitions``
+    splits), then writes ``(key,count)`` or sorted ``key<TAB>count`` text to
+    ``output_path`` (replacing it when ``overwrite``), and/or upserts point
+    features into ``table`` (recreated empty first when ``overwrite``),
+    located from the site dictionary CSV at ``dictionary_path`` when given
+    (``site_no, lon, lat``).  Returns the number of totals written."""
+    from ..sources import scan_readings
+    from ..sources.tables import scan_coordinates
+
+    if output_format not in OUTPUT_FORMATS:
+        raise ValueError(f"output_format must be one of {OUTPUT_FORMATS}, not {output_format!r}")
+    if not output_path and not table:
+        raise ValueError("give an output_path, a table, or both")
+    lines = scan_readings(spark, readings_path, partitions)
+    written = 0
+    if output_path:
+        if output_format == "sorted_tsv":
+            if overwrite:
+                raise ValueError("the sorted text form never replaces an existing folder")
+            written = volume_sorted_tsv_job(lines, output_path, quarantine_path).written
+        elif overwrite:
+            written = volume_overwrite_text_job(lines, output_path, quarantine_path).written
+        else:
+            written = volume_text_job(lines, output_path, quarantine_path).written
+        quarantine_path = None
+    if table:
+        if overwrite:
+            feature_table.ensure_feature_table(spark, table, overwrite=True)
+        points = scan_coordinates(spark, dictionary_path) if dictionary_path else None
+        written = feature_load_job(spark, lines, table, quarantine_path, points=points).written
+    return written

@@ -42,15 +42,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system that every executor and
-    the driver can reach.  Only when neither the setting nor a context
-    checkpoint folder exists (local runs) a fresh folder under the system
-    temporary directory is taken, so later calls agree.
+    the driver can reach.  Only in local mode, when neither the setting nor
+    a context checkpoint folder exists, a fresh folder under the system
+    temporary directory is taken; on a cluster a missing setting is an
+    error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a shared folder every executor can reach; "
+                    "jobs stage data and cut lineage there"
+                )
             import tempfile
 
             root = tempfile.mkdtemp(prefix="loopcount-ckpt-")

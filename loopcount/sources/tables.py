@@ -14,6 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COORDINATE_SCHEMA = T.StructType(
+    [
+        T.StructField("site_no", T.StringType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("lat", T.DoubleType()),
+    ]
+)
+
 LAYOUT_SCHEMA = T.StructType(
     [
         T.StructField("site_no", T.StringType()),
@@ -95,3 +103,9 @@ def scan_site_layouts(spark: SparkSession, path: str) -> DataFrame:
     """Headerless, fully quoted five-column lane-layout CSV files (site,
     approach, lane number, movement, road link)."""
     return spark.read.schema(LAYOUT_SCHEMA).option("header", "false").csv(path)
+
+
+def scan_coordinates(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless ``site_no, lon, lat`` CSV files: a site dictionary with
+    coordinates only."""
+    return spark.read.schema(COORDINATE_SCHEMA).option("header", "false").csv(path)

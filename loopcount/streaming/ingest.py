@@ -117,7 +117,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-MARK_SCHEMA = T.StructType([T.StructField("newest", T.DateType()), T.StructField("batch", T.LongType())])
+MARK_SCHEMA = T.StructType(
+    [T.StructField("newest", T.DateType()), T.StructField("dropped", T.LongType()), T.StructField("batch", T.LongType())]
+)
 
 
 def start_hourly_watermark(
@@ -131,38 +133,48 @@ def start_hourly_watermark(
     behind the newest reading date seen in earlier batches.
 
     Each batch (one delivery per trigger) records its newest reading date
-    under ``out_path/marks``; the next batches take the maximum of the
-    marks of all earlier batches, minus the delay, as their watermark and
-    drop valid lines dated before it.  Kept lines' site-day partial sums go
-    to ``out_path/totals`` and drop counts to ``out_path/dropped``, each in
-    a folder per batch id, so a retried batch rewrites exactly its own
-    output.  (Spark's built-in watermark filters late rows with the
+    and its count of dropped lines under ``out_path/marks``; the next
+    batches take the maximum of the marks of all earlier batches, minus the
+    delay, as their watermark and drop valid lines dated before it.  Kept
+    lines' site-day partial sums go to ``out_path/totals``.  Both are
+    written in a folder per batch id, so a retried batch rewrites exactly
+    its own output.  (Spark's built-in watermark filters late rows with the
     watermark of the batch before the previous one, a batch later than this
     rule requires.)"""
     spark = lines.sparkSession
     marks = f"{out_path}/marks"
+    # newest reading date per finished batch, reloaded from the marks folder
+    # whenever the query (re)starts, so a restart sees exactly what was
+    # committed; a retried batch ignores its own earlier mark
+    newest: dict[int, object] = {}
+    if _exists(spark, marks):
+        for r in spark.read.schema(MARK_SCHEMA).parquet(marks).collect():
+            newest[int(r["batch"])] = r["newest"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        import datetime as _dt
+
+        earlier = [d for b, d in newest.items() if b < batch_id and d is not None]
         valid = parsing.valid_lines(batch)
-        if _exists(spark, marks):
-            prev = spark.read.schema(MARK_SCHEMA).parquet(marks).filter(F.col("batch") < batch_id)
-            watermark = prev.select(F.date_sub(F.max("newest"), delay_days)).scalar()
-            late = F.coalesce(F.col("reading_date") < watermark, F.lit(False))
+        if earlier:
+            watermark = max(earlier) - _dt.timedelta(days=delay_days)
+            late = F.col("reading_date") < F.lit(watermark)
         else:
             late = F.lit(False)
-        flagged = valid.withColumn("_late", late).cache()
-        try:
-            flagged.filter(F.col("_late")).agg(F.count(F.lit(1)).alias("dropped")).write.mode("overwrite").parquet(
-                f"{out_path}/dropped/batch={batch_id:012d}"
-            )
-            volumes.sum_slots(flagged.filter(~F.col("_late")), ["site_no", "reading_date"]).write.mode(
-                "overwrite"
-            ).parquet(f"{out_path}/totals/batch={batch_id:012d}")
-            flagged.agg(F.max("reading_date").alias("newest")).write.mode("overwrite").parquet(
-                f"{marks}/batch={batch_id:012d}"
-            )
-        finally:
-            flagged.unpersist()
+        flagged = valid.withColumn("_late", late)
+        # two small jobs per batch: the kept lines' site-day sums, then one
+        # summary row with the batch's newest date and its late-line count
+        kept = flagged.filter(~F.col("_late"))
+        volumes.sum_slots(kept, ["site_no", "reading_date"]).write.mode("overwrite").parquet(
+            f"{out_path}/totals/batch={batch_id:012d}"
+        )
+        summary = flagged.agg(
+            F.max("reading_date").alias("newest"), F.count(F.when(F.col("_late"), 1)).alias("dropped")
+        ).first()
+        spark.createDataFrame(
+            [(summary["newest"], int(summary["dropped"]))], "newest date, dropped bigint"
+        ).coalesce(1).write.mode("overwrite").parquet(f"{marks}/batch={batch_id:012d}")
+        newest[batch_id] = summary["newest"]
 
     w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -171,7 +183,8 @@ def start_hourly_watermark(
 
 def dropped_lines(spark: SparkSession, out_path: str) -> int:
     """Lines refused as too late so far."""
-    return int(spark.read.parquet(f"{out_path}/dropped").agg(F.sum("dropped")).first()[0] or 0)
+    marks = spark.read.schema(MARK_SCHEMA).parquet(f"{out_path}/marks")
+    return int(marks.agg(F.sum("dropped")).first()[0] or 0)
 
 
 def read_watermarked_hourly(spark: SparkSession, out_path: str) -> DataFrame:
