@@ -9,9 +9,10 @@ before splitting, so a quoted thousands separator splits a cell in two.
 The expressions are compact on purpose.  Unrolling 96 per-cell checks
 produces generated code beyond the JVM's 64 KB method limit once it is
 fused with the aggregation, and Spark then falls back to a far slower
-path.  So validity is one regular expression over the line, parsing is
-one array cast, and cell kinds are a few regex passes -- each a single
-built-in that loops over the cells inside the JVM.  Higher-order
+path.  So empty and fault cells are zeroed by one regular-expression pass,
+parsing and validation are one array cast, and cell kinds are a few regex
+passes -- each a single built-in that loops over the cells inside the
+JVM.  Higher-order
 functions (``transform``/``aggregate``) are avoided as well: they run
 outside whole-stage code generation.
 """
@@ -43,13 +44,6 @@ CELL_RE = rf" *(?:-[^,]*|\+?0*{_INT_0_TO_MAX}|) *"
 _HEAD_RE = "[^,]*,[^,]*,[^,]*"
 _GOOD_CELL = rf",{CELL_RE}(?=,|$)"
 
-CELLS_OK_RE = (
-    rf"^(?:[^,]*(?:,[^,]*)?|{_HEAD_RE}(?:(?:{_GOOD_CELL}){{96}}+(?:,.*)?|(?:{_GOOD_CELL}){{0,95}}+))$"
-)
-"""Cells are good when the first 96 after field 2 all match (more fields
-may follow), or when fewer exist and all match.  Possessive quantifiers
-keep matching linear."""
-
 _GOOD_PREFIX_RE = rf"^({_HEAD_RE}(?:{_GOOD_CELL})*+)"
 
 
@@ -90,38 +84,46 @@ def detector(fields: Column) -> Column:
     return F.trim(field(fields, 2))
 
 
-def cells_ok(text: Column) -> Column:
-    """True when every cell among fields 3 to 98 of the quote-free line
-    text is good."""
-    return text.rlike(CELLS_OK_RE)
-
-
 def first_bad_field(text: Column) -> Column:
     """0-based field index of the first bad cell: the number of fields in
     the longest good prefix of the quote-free text (three head fields plus
-    the good cells).  Meaningful only where ``cells_ok`` is false."""
+    the good cells).  Meaningful only for lines whose cells are not all
+    good."""
     prefix = F.regexp_extract(text, _GOOD_PREFIX_RE, 1)
     return F.size(F.split(prefix, ",", -1))
 
 
-def raw_counts(fields: Column) -> Column:
-    """``array<int>`` of the 96 cells parsed by one array cast, absent cells
-    padded as ``0``.  Empty and ``-`` cells parse to null or a negative
-    number; ``clean`` maps both to 0.  Only meaningful for good cells."""
+_BLANK_OR_FAULT = ",(?: *-[^,]*| *)(?=,)"
+"""A cell that is empty after trimming or starts with ``-`` after trimming,
+with its leading comma, in comma-wrapped cell text."""
+
+
+def zeroed_cells(fields: Column) -> Column:
+    """The cells of fields 3 to 98 as comma-wrapped text in which every
+    empty or fault cell has become ``0`` (one regular-expression pass)."""
     cells = F.slice(fields, FIRST_CELL + 1, SLOTS)
-    padded = F.concat(cells, F.array_repeat(F.lit("0"), F.lit(SLOTS) - F.size(cells)))
-    return padded.try_cast("array<int>")
+    wrapped = F.concat(F.lit(","), F.array_join(cells, ","), F.lit(","))
+    return F.regexp_replace(wrapped, _BLANK_OR_FAULT, ",0")
+
 
+def counts_of(zeroed: Column) -> Column:
+    """``array<int>`` of the 96 cleaned counts, null where a cell is bad.
 
-def clean(raw: Column, slot: int) -> Column:
-    """Cleaned count of ``slot`` from ``raw_counts``: null and negative
-    values (empty and fault cells) become 0."""
-    return F.greatest(F.coalesce(F.get(raw, F.lit(slot)), F.lit(0)), F.lit(0))
+    Absent cells are padded with ``0`` and one array cast parses all
+    values in a loop; whatever is left null could not be read as a count
+    from 0 to 2147483647 (an optional ``+``, digits, surrounding spaces)."""
+    parts = F.split(zeroed, ",", -1)
+    cells = F.slice(parts, 2, F.size(parts) - 2)
+    padded = F.concat(cells, F.array_repeat(F.lit("0"), F.lit(SLOTS) - F.size(cells)))
+    return padded.try_cast("array<int>")
 
 
-def clean_counts(raw: Column) -> Column:
-    """The 96 cleaned counts as an array."""
-    return F.array(*[clean(raw, s) for s in range(SLOTS)])
+def cells_good(counts: Column, zeroed: Column) -> Column:
+    """True when every cell is good: no element of ``counts`` is null
+    (``array_contains`` of a value that cannot occur is null exactly when
+    the array holds a null), and no control character is left in a value
+    cell -- the cast trims those, the line rule trims spaces only."""
+    return F.array_contains(counts, F.lit(-1)).isNotNull() & ~zeroed.rlike("[\\x00-\\x1f]")
 
 
 def cell_flags(fields: Column) -> Column:

@@ -49,10 +49,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         C.field(F.col("fields"), 0).alias("site_no"),
         C.reading_date(F.col("fields")).alias("reading_date"),
         C.detector(F.col("fields")).alias("detector"),
-        C.cells_ok(F.col("_text")).alias("_cells_ok"),
-        C.raw_counts(F.col("fields")).alias("_raw"),
+        C.zeroed_cells(F.col("fields")).alias("_zeroed"),
         C.cell_flags(F.col("fields")).alias("flags"),
     )
+    staged = staged.withColumn("counts", C.counts_of(F.col("_zeroed")))
+    staged = staged.withColumn("_cells_ok", C.cells_good(F.col("counts"), F.col("_zeroed")))
     reason = (
         F.when(F.col("_blank"), F.lit(None).cast("string"))
         .when(F.col("n_fields") < 2, F.lit("too_few_fields"))
@@ -60,8 +61,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~F.col("_cells_ok"), F.lit("bad_cell"))
     )
     parsed = staged.select(
-        *[c for c in staged.columns if c not in ("_raw", "_cells_ok", "_text", "_blank")],
-        C.clean_counts(F.col("_raw")).alias("counts"),
+        *[c for c in staged.columns if c not in ("_zeroed", "_cells_ok", "_text", "_blank")],
         F.when(F.col("_blank"), F.lit(BLANK)).when(reason.isNull(), F.lit(VALID)).otherwise(F.lit(INVALID)).alias("status"),
         reason.alias("reason"),
         F.when(reason == "bad_cell", C.first_bad_field(F.col("_text"))).alias("bad_field"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import SLOTS
 from ..functions.keys import slot_start
-from .parsing import valid_lines
+from .parsing import VALID, parse_lines, valid_lines
 
 
 def sum_slots(valid: DataFrame, keys: list[str]) -> DataFrame:
@@ -28,10 +28,26 @@ def sum_slots(valid: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, "lines", F.array(*[f"_s{s}" for s in range(SLOTS)]).alias("counts"))
 
 
+def sum_valid_slots(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    """``sum_slots`` over the valid lines of a parsed relation, without a
+    row filter: invalid and blank lines add nothing to the conditional
+    sums, and groups left without a valid line are dropped after the
+    aggregation.
+
+    Filtering first would have the optimizer push the validity test below
+    the parse with the parse inlined into it, evaluating the split, the
+    date and the cell check twice per line; here they run once, and the
+    only filter acts on the (far smaller) aggregated rows."""
+    ok = F.col("status") == VALID
+    sums = [F.sum(F.when(ok, F.get("counts", F.lit(s)))).alias(f"_s{s}") for s in range(SLOTS)]
+    agg = parsed.groupBy(*keys).agg(F.count(F.when(ok, 1)).alias("lines"), *sums).filter(F.col("lines") > 0)
+    return agg.select(*keys, "lines", F.array(*[f"_s{s}" for s in range(SLOTS)]).alias("counts"))
+
+
 def site_day_series(lines: DataFrame) -> DataFrame:
     """One row per site and date with a valid line: ``lines`` and the 96
     quarter-hour totals ``counts``."""
-    return sum_slots(valid_lines(lines), ["site_no", "reading_date"])
+    return sum_valid_slots(parse_lines(lines), ["site_no", "reading_date"])
 
 
 def explode_slots(series: DataFrame, keys: list[str]) -> DataFrame:

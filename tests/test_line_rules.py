@@ -32,6 +32,8 @@ LINES = [
     ("7,2020-02-30,1,3", "invalid", "bad_date", None, None),
     ("7,04/03/2024,1,3", "invalid", "bad_date", None, None),
     ("7", "invalid", "too_few_fields", None, None),
+    ("7,2020-01-02,1,1,\t5", "invalid", "bad_cell", 4, None),
+    ("7,2020-01-02,1,-\t,2", "valid", None, None, [0, 2]),
     ("", "blank", None, None, None),
     ("   ", "blank", None, None, None),
 ]
