@@ -62,12 +62,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     parsed = staged.select(
         *[c for c in staged.columns if c not in ("_zeroed", "_cells_ok", "_text", "_blank")],
-        F.when(F.col("_blank"), F.lit(BLANK)).when(reason.isNull(), F.lit(VALID)).otherwise(F.lit(INVALID)).alias("status"),
         reason.alias("reason"),
         F.when(reason == "bad_cell", C.first_bad_field(F.col("_text"))).alias("bad_field"),
         F.least(F.greatest(F.col("n_fields") - C.FIRST_CELL, F.lit(0)), F.lit(C.SLOTS)).alias("cells_present"),
+        F.col("_blank"),
     )
-    return parsed
+    # ``status`` comes out of a one-row generator.  Filters on it (``valid
+    # lines only``) then stay above the parse: pushed below it, the
+    # optimizer would inline the whole parse into the filter condition and
+    # evaluate the split, the cast and the regular expressions again.
+    status = F.when(F.col("_blank"), F.lit(BLANK)).when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(INVALID))
+    return parsed.select("*", F.inline(F.array(F.struct(status.alias("status"))))).drop("_blank")
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:

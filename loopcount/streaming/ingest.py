@@ -86,8 +86,17 @@ def start_slot_totals(
 ):
     """Start the streaming totals.  Each micro-batch writes its site-day
     partial sums to ``totals_path`` and its invalid lines to
-    ``quarantine_path``; ``read_slot_totals`` adds the partial sums up."""
-    src = lines.dropDuplicates(["value"]) if dedup_texts else lines
+    ``quarantine_path``; ``read_slot_totals`` adds the partial sums up.
+    With ``dedup_texts`` each distinct line text counts once, whichever
+    delivery brings it first (use the RocksDB state store provider for
+    large histories)."""
+    if dedup_texts:
+        # the state store remembers each text seen, across restarts; keying it
+        # on a SHA-256 digest keeps 32 bytes per distinct line instead of the
+        # whole text (a collision needs ~2^128 lines)
+        src = lines.withColumn("_text_key", F.sha2(F.col("value"), 256)).dropDuplicates(["_text_key"]).drop("_text_key")
+    else:
+        src = lines
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parsing.parse_lines(batch)
