@@ -93,17 +93,16 @@ def first_bad_field(text: Column) -> Column:
     return F.size(F.split(prefix, ",", -1))
 
 
-_BLANK_OR_FAULT = ",(?: *-[^,]*| *)(?=,)"
+_BLANK_OR_FAULT = ",(?: *-[^,]*| *)(?=,|$)"
 """A cell that is empty after trimming or starts with ``-`` after trimming,
-with its leading comma, in comma-wrapped cell text."""
+with its leading comma, in comma-prefixed cell text."""
 
 
 def zeroed_cells(fields: Column) -> Column:
-    """The cells of fields 3 to 98 as comma-wrapped text in which every
+    """The cells of fields 3 to 98 as comma-prefixed text in which every
     empty or fault cell has become ``0`` (one regular-expression pass)."""
     cells = F.slice(fields, FIRST_CELL + 1, SLOTS)
-    wrapped = F.concat(F.lit(","), F.array_join(cells, ","), F.lit(","))
-    return F.regexp_replace(wrapped, _BLANK_OR_FAULT, ",0")
+    return F.regexp_replace(F.concat(F.lit(","), F.array_join(cells, ",")), _BLANK_OR_FAULT, ",0")
 
 
 def counts_of(zeroed: Column) -> Column:
@@ -112,9 +111,8 @@ def counts_of(zeroed: Column) -> Column:
     Absent cells are padded with ``0`` and one array cast parses all
     values in a loop; whatever is left null could not be read as a count
     from 0 to 2147483647 (an optional ``+``, digits, surrounding spaces)."""
-    parts = F.split(zeroed, ",", -1)
-    cells = F.slice(parts, 2, F.size(parts) - 2)
-    padded = F.concat(cells, F.array_repeat(F.lit("0"), F.lit(SLOTS) - F.size(cells)))
+    cells = F.slice(F.split(zeroed, ",", -1), 2, SLOTS)
+    padded = F.slice(F.concat(cells, F.array_repeat(F.lit("0"), SLOTS)), 1, SLOTS)
     return padded.try_cast("array<int>")
 
 

@@ -81,10 +81,30 @@ def _candidate_pairs(queries: DataFrame, points: DataFrame, h: float) -> DataFra
     )
 
 
-def nearest_sites(located: DataFrame, k: int = 3, start_km: float = 1.0) -> DataFrame:
+def _typical_spacing_km(points: DataFrame) -> float | None:
+    """Mean spacing of the points if spread evenly over their bounding box,
+    from one small aggregate; None without points."""
+    r = points.agg(
+        F.count(F.lit(1)).alias("n"), F.min("lat").alias("a"), F.max("lat").alias("b"),
+        F.min("lon").alias("c"), F.max("lon").alias("d"),
+    ).first()
+    if not r or not r["n"]:
+        return None
+    mid = math.radians((r["a"] + r["b"]) / 2)
+    height = math.radians(r["b"] - r["a"]) * EARTH_RADIUS_KM
+    width = math.radians(r["d"] - r["c"]) * EARTH_RADIUS_KM * max(math.cos(mid), 0.01)
+    area = max(height, 0.001) * max(width, 0.001)
+    return math.sqrt(area / r["n"])
+
+
+def nearest_sites(located: DataFrame, k: int = 3, start_km: float | None = None) -> DataFrame:
     """The ``k`` nearest other located sites of every located site (ties by
     site number), with their great-circle distance.
 
+    The first level's cell edge is twice the typical spacing of the sites
+    (from their bounding box) unless ``start_km`` is given; the level only
+    changes how much work each round does, never the result.
+
     Exact by construction: at grid level ``h`` a site is settled once at
     least ``k`` candidates lie within chord ``h``, because every point
     outside the 27-cell neighbourhood is farther than ``h``.  Unsettled
@@ -98,6 +118,9 @@ def nearest_sites(located: DataFrame, k: int = 3, start_km: float = 1.0) -> Data
     pts = located.select("site_no", "lon", "lat")
     pending = pts
     results = []
+    if start_km is None:
+        spacing = _typical_spacing_km(pts)
+        start_km = 1.0 if spacing is None else max(2.0 * spacing, 0.05)
     h = chord_for_km(start_km)
     while True:
         last = h >= 2.0
