@@ -85,3 +85,18 @@ def test_clusters_assign_every_weekday_site(spark):
     sites = catalog.weekday_profile(spark, base).select("site_no").distinct().count()
     assert df.count() == sites
     assert df.select("cluster").distinct().count() <= 4
+
+
+def test_forecast_beats_a_flat_site_mean_on_the_held_out_week(spark):
+    base = data_dir("sf0.01")
+    fc = catalog.volume_forecast(spark, base).filter(F.col("actual").isNotNull())
+    first = fc.agg(F.min(F.to_date("slot_start"))).first()[0]
+    flat = catalog.site_slot_volumes(spark, base).filter(F.to_date("slot_start") < F.lit(first)).groupBy("site_no").agg(
+        F.avg("vehicle_count").alias("flat")
+    )
+    j = fc.join(flat, "site_no")
+    r = j.agg(
+        F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("model"),
+        F.avg(F.abs(F.col("actual") - F.col("flat"))).alias("flat"),
+    ).first()
+    assert r.model < r.flat
