@@ -189,9 +189,3 @@ def site_profile_clusters(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFr
     am = sum(F.col(f"s{h:02d}") for h in range(6, 10))
     pm = sum(F.col(f"s{h:02d}") for h in range(15, 19))
     return out.select("site_no", F.col("cluster").cast("int"), am.alias("am_share"), pm.alias("pm_share"))
-
-
-__all__ = [
-    "approx_distinct_sites_per_day", "approx_distinct_detectors_per_site", "approx_slot_volume_quantiles",
-    "detector_anomaly_scores", "imputed_site_volumes", "volume_forecast", "site_profile_clusters",
-]

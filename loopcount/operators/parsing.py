@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from ..functions import cells as C
 from ..functions.keys import slot_start
 
-LINE_COLUMNS = ["line_id", "file_name", "line_no", "received_at", "value"]
-
 VALID = "valid"
 INVALID = "invalid"
 BLANK = "blank"

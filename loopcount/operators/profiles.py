@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import SLOTS
 from ..functions.keys import slot_start
-from .volumes import daily_site_volume, daily_total, site_day_series
+from .volumes import daily_site_volume, site_day_series
 
 WEEKEND = (1, 7)
 """Spark's ``dayofweek``: 1 is Sunday, 7 is Saturday."""
@@ -131,11 +131,6 @@ def same_weekday_change(lines: DataFrame) -> DataFrame:
     )
 
 
-def _exact_median(values: str):
-    """Exact median of a group (mean of the two middle values when even)."""
-    return F.median(values)
-
-
 def daily_volume_outliers(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Site-days far from the site's usual level for that kind of day, by the
     robust z-score ``0.6745 * (x - median) / MAD``.
@@ -146,9 +141,9 @@ def daily_volume_outliers(lines: DataFrame, threshold: float = 3.5) -> DataFrame
         "day_type", F.when(is_weekday(F.col("reading_date")), F.lit("weekday")).otherwise(F.lit("weekend"))
     )
     keys = ["site_no", "day_type"]
-    med = d.groupBy(*keys).agg(_exact_median("daily_volume").alias("median"))
+    med = d.groupBy(*keys).agg(F.median("daily_volume").alias("median"))
     dev = d.join(med, keys).withColumn("_dev", F.abs(F.col("daily_volume") - F.col("median")))
-    mad = dev.groupBy(*keys).agg(_exact_median("_dev").alias("mad"))
+    mad = dev.groupBy(*keys).agg(F.median("_dev").alias("mad"))
     z = dev.join(mad, keys).withColumn("robust_z", F.lit(0.6745) * (F.col("daily_volume") - F.col("median")) / F.col("mad"))
     return z.filter((F.col("mad") > 0) & (F.abs("robust_z") > threshold)).select(
         "site_no", "reading_date", "day_type", "daily_volume", F.col("median").cast("double"), "robust_z"
@@ -199,11 +194,3 @@ def daily_share_of_region(daily: DataFrame, regions: DataFrame) -> DataFrame:
         "site_no", "reading_date", "region", "daily_volume", "region_volume"
     )
     return r.select("*", F.when(F.col("region_volume") != 0, F.col("daily_volume") / F.col("region_volume")).alias("share"))
-
-
-__all__ = [
-    "weekday_profile", "average_daily_traffic", "network_slot_totals", "top_sites_per_day",
-    "site_volume_percent_rank", "rolling_7day_volume", "same_weekday_change",
-    "daily_volume_outliers", "site_peak_hour", "hourly_rollup_levels", "daily_share_of_region",
-    "daily_total",
-]

@@ -3,7 +3,6 @@ checkpoint folder that jobs use to cut lineage and stage data."""
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,12 +68,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path`` when it is one, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].lstrip("/") and "/" + path[len("file:"):].lstrip("/")
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -4,6 +4,7 @@ features and the load log."""
 from .tables import (
     read_table,
     reading_lines,
+    scan_coordinates,
     scan_readings,
     scan_site_layouts,
     site_points,
