@@ -13,6 +13,7 @@ def local_session(
     shuffle_partitions: int = 8,
     app: str = "loopcount",
     checkpoint_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> SparkSession:
     """A local session with the settings the library expects.
 
@@ -23,6 +24,8 @@ def local_session(
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     return (
         builder.master(f"local[{cores}]")
         .appName(app)

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
     s = local_session(
         cores=8, shuffle_partitions=8, app="loopcount-tests",
         checkpoint_dir=str(tmp_path_factory.mktemp("ckpt")),
+        warehouse_dir=str(tmp_path_factory.mktemp("warehouse")),
     )
     s.sparkContext.setLogLevel("ERROR")
     yield s
