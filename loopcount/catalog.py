@@ -203,8 +203,15 @@ def stored_daily_volume(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stored_vs_recomputed(spark: SparkSession, base: str) -> DataFrame:
-    recomputed = features.point_features(volumes.site_slot_volumes(S.reading_lines(spark, base)))
-    return features.stored_vs_recomputed(S.volume_features(spark, base), recomputed)
+    """Stored against recomputed counts.  Only the stored table's dates can
+    share ids, so parsed lines are narrowed to those dates (a semi join on
+    the table's partition column) before the totals are aggregated."""
+    stored = S.volume_features(spark, base)
+    dates = stored.select("reading_date").distinct()
+    parsed = parsing.parse_lines(S.reading_lines(spark, base)).join(dates, "reading_date", "left_semi")
+    series = volumes.sum_valid_slots(parsed, ["site_no", "reading_date"])
+    recomputed = features.point_features(volumes.explode_slots(series, ["site_no"]))
+    return features.stored_vs_recomputed(stored, recomputed)
 
 
 # --- spatial ------------------------------------------------------------------------
