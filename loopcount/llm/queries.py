@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import line_runs, mixing, url_rules
+from . import line_runs, mixing, near_duplicates, packing, quality_rules, url_rules
 from .frames import documents, pages
 
 #: Weights that the sources take in turn, in the order of their names.
@@ -39,3 +39,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
     mix = mixing.mix_sources(documents(spark, folder).select("doc_id", "text", "source"), SOURCE_WEIGHTS, share=1.5, repeats=2)
     return mix.drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and whether it is the one that stays."""
+    return near_duplicates.near_duplicates(documents(spark, folder))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of every document and whether the quality rules keep it."""
+    return quality_rules.judged(documents(spark, folder)).drop("lang", "source")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the packed sequences of 1024 tokens."""
+    return packing.pack(documents(spark, folder), length=1024)

@@ -35,7 +35,7 @@ def registers(hashes: np.ndarray, bounds: np.ndarray, m: int) -> np.ndarray:
     todo = np.flatnonzero(sizes > 0)
     while len(todo):
         since = until.copy()
-        until[todo] += (np.log(m) + 7) / sizes[todo]
+        until[todo] += (np.log(m) + 3) / sizes[todo]
         owner = np.repeat(todo, sizes[todo])
         element = hashes[np.repeat(bounds[todo] - np.concatenate([[0], np.cumsum(sizes[todo])[:-1]]), sizes[todo]) + np.arange(len(owner))]
         time, arrival = np.zeros(len(owner)), 0
@@ -52,3 +52,29 @@ def registers(hashes: np.ndarray, bounds: np.ndarray, m: int) -> np.ndarray:
     with np.errstate(divide="ignore"):
         levels = np.floor(1 - np.log(least / RATE) / np.log(BASE))
     return np.clip(levels, 0, TOP).astype(np.uint16).reshape(n, m)
+
+
+def likely_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float, doubt: float = 12.5) -> np.ndarray:
+    """Whether the registers of two sets (rows of ``a`` and ``b``) allow a similarity of ``least``.
+
+    How many registers are larger in ``a``, larger in ``b`` and equal has, for
+    known set sizes, a likelihood that depends on the similarity alone.  A pair
+    is ruled out only where the best similarity is below ``least`` and the
+    likelihood there exceeds that at ``least`` by over ``doubt`` (as logarithm;
+    12.5 is five standard deviations).
+    """
+    up, down = (a > b).sum(axis=1), (a < b).sum(axis=1)
+    counts = np.stack([up, down, a.shape[1] - up - down])
+    u = size_a / (size_a + size_b)
+
+    def likelihood(j: np.ndarray) -> np.ndarray:
+        more, less = u - (1 - u) * j, (1 - u) - u * j
+        chance = [-np.log1p(-np.clip(x, 1e-9, 1) * (BASE - 1) / BASE) / np.log(BASE) for x in (more, less)]
+        chance = np.clip(np.stack([*chance, 1 - chance[0] - chance[1]]), 1e-9, 1)
+        return (counts * np.log(chance)).sum(axis=0)
+
+    most = np.minimum(u, 1 - u) / np.maximum(u, 1 - u)
+    steps = np.linspace(0, 1, 65)[:, None] * most
+    each = np.stack([likelihood(j) for j in steps])
+    best = steps[each.argmax(axis=0), np.arange(len(u))]
+    return (most >= least) & ((best >= least) | (each.max(axis=0) - likelihood(np.full(len(u), least)) <= doubt))

@@ -29,15 +29,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    """One random value per byte; A-Z share those of a-z, separators are 0."""
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    values[_SPACE] = 0
-    return values
-
-
-_VALUES = _byte_values()
+#: One random value per byte: for whole lines, for words, and for words with A-Z as a-z.
+_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_WORD_VALUES = np.where(_SPACE, np.uint64(0), _VALUES)
+_LOWER_VALUES = _WORD_VALUES.copy()
+_LOWER_VALUES[ord("A") : ord("Z") + 1] = _LOWER_VALUES[ord("a") : ord("z") + 1]
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -73,13 +69,13 @@ def chunks(batch: pa.RecordBatch, column: str = "text", limit: int = CHUNK_BYTES
 class Words:
     """The words of several texts: text ``i`` has words ``bounds[i]`` to ``bounds[i + 1]``."""
 
-    hashes: np.ndarray  # of the lower-cased (A-Z) words
+    hashes: np.ndarray
     starts: np.ndarray  # of each word, in bytes from the first text's start
     bounds: np.ndarray
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Cut and hash all words of the texts."""
+def words_of(texts: pa.Array, lower: bool = True) -> Words:
+    """Cut and hash all words of the texts, by default with A-Z lower-cased."""
     data, offsets = text_bytes(texts)
     inside = ~_SPACE[data]
     begins = inside.copy()
@@ -91,11 +87,26 @@ def words_of(texts: pa.Array) -> Words:
     if len(starts) == 0:
         return Words(np.zeros(0, np.uint64), starts, bounds)
     # a polynomial over the word's bytes, moved back to position 0 by the inverse power
-    sums = np.add.reduceat(_VALUES[data] * _powers(_BASE, len(data)), starts)
+    sums = np.add.reduceat((_LOWER_VALUES if lower else _WORD_VALUES)[data] * _powers(_BASE, len(data)), starts)
     back = _powers(pow(_BASE, -1, 1 << 64), len(data))
     return Words(mix(sums * back[starts]), starts, bounds)
 
 
+def lines_with_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all lines (cut at line feeds) that hold a word, and the text of each."""
+    data, offsets = text_bytes(texts)
+    if len(data) == 0:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    begins = np.zeros(len(data), dtype=bool)
+    begins[1:] = data[:-1] == 0x0A
+    begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+    starts = np.flatnonzero(begins)
+    values = np.where(data == 0x0A, np.uint64(0), _VALUES[data])
+    sums = np.add.reduceat(values * _powers(_BASE, len(data)), starts) * _powers(pow(_BASE, -1, 1 << 64), len(data))[starts]
+    filled = np.add.reduceat((~_SPACE[data]).astype(np.int64), starts) > 0
+    return mix(sums[filled]), np.searchsorted(offsets, starts[filled], side="right") - 1
+
+
 def windows_of(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words inside one text, and the bounds of each text's runs.
 
