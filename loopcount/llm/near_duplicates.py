@@ -90,15 +90,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _rare_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, shingle``: of each set so many of its rarest shingles that no similar set lacks them all."""
+    """``doc_id, key, size, rest``: of each set so many of its rarest shingles that no similar set lacks them all.
+
+    ``rest`` is how many of the set's ``size`` shingles come no earlier in the order of rarity.
+    """
     each = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     found = each.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
     ranked = each.join(found, "shingle").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    size = F.size("shingles")
     # shingles of one set only come first; they can't be met and use up places
-    places = size - F.ceil(size * percent / 100) + 1 - (size - F.size("shared"))
-    keyed = sets.join(ranked, "doc_id").select("doc_id", F.expr("shared").alias("shared"), places.cast("int").alias("places"))
-    return keyed.filter("places > 0").select("doc_id", F.explode(F.slice("shared", F.lit(1), F.col("places"))).alias("s")).select("doc_id", F.col("s.shingle").alias("key"))
+    size, met = F.size("shingles"), F.size("shared")
+    places = met - F.ceil(size * percent / 100) + 1
+    keyed = sets.join(ranked, "doc_id").select("doc_id", size.alias("size"), met.alias("met"), "shared", places.cast("int").alias("places"))
+    keyed = keyed.filter("places > 0").select("doc_id", "size", "met", F.posexplode(F.slice("shared", F.lit(1), F.col("places"))).alias("place", "s"))
+    return keyed.select("doc_id", F.col("s.shingle").alias("key"), "size", (F.col("met") - F.col("place")).alias("rest"))
+
+
+def _meeting(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that can be similar given where their first common rare shingle stands."""
+    left, right = (rare.select("key", *[F.col(c).alias(f"{c}_{end}") for c in ("doc_id", "label", "size", "rest")]) for end in "ab")
+    possible = (100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    pairs = left.join(right, "key").filter(F.col("doc_id_a") < F.col("doc_id_b")).filter(F.col("label_a") != F.col("label_b")).filter(possible)
+    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -134,9 +146,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rare = staged(_rare_keys(sets, percent).join(sets.select("doc_id", "label"), "doc_id"), "rare-shingles")
     mixed = rare.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x != y").select("key")
     rare = rare.join(mixed, "key", "left_semi")
-    left, right = (rare.select("key", F.col("doc_id").alias(end), F.col("label").alias(f"l{end}")) for end in "ab")
-    pairs = left.join(right, "key").filter("a < b AND la != lb").select("a", "b").distinct()
-    more = staged(_confirmed(_plausible(pairs, reps, percent), sets, percent), "more-links")
+    more = staged(_confirmed(_plausible(_meeting(rare, percent), reps, percent), sets, percent), "more-links")
 
     found = components(found.select("node", "component").union(more))
     named = classes.join(found.withColumnRenamed("node", "first"), "first", "left")
