@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import line_runs, mixing, near_duplicates, packing, quality_rules, url_rules
+from . import line_runs, mixing, near_duplicates, packing, passages, pseudonyms, quality_classifier, quality_rules, url_rules
 from .frames import documents, pages
 
 #: Weights that the sources take in turn, in the order of their names.
@@ -54,3 +54,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences of 1024 tokens."""
     return packing.pack(documents(spark, folder), length=1024)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that several documents share, and whether it goes or stays."""
+    return passages.repeated_passages(documents(spark, folder))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms."""
+    return pseudonyms.pseudonymised(documents(spark, folder), spark.conf.get("loopcount.pseudonym.key", "no secret"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learned from the table of labels."""
+    return quality_classifier.scored(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
