@@ -63,6 +63,10 @@ def approx_slot_volume_quantiles(lines: DataFrame) -> DataFrame:
     )
 
 
+#: Days of one detector differ by a tenth even when nothing is wrong; a smaller deviation comes from few days.
+LEAST_DEVIATION = 0.1
+
+
 def _hourly_shares(total: F.Column):
     return [F.when(total > 0, h / total).otherwise(F.lit(0.0)) for h in hourly_counts()]
 
@@ -92,7 +96,7 @@ def detector_anomaly_scores(lines: DataFrame) -> DataFrame:
     dist = sum(F.abs(F.col(f"_h{i}") - (F.col(f"_sh{i}") - F.col(f"_h{i}")) / others) for i in range(24)) / 2
     mean_lt = (F.col("_slt") - F.col("_lt")) / others
     var_lt = (F.col("_sqlt") - F.col("_lt") * F.col("_lt")) / others - mean_lt * mean_lt
-    z = (F.col("_lt") - mean_lt) / F.sqrt(F.greatest(var_lt, F.lit(1e-9)))
+    z = (F.col("_lt") - mean_lt) / F.sqrt(F.greatest(var_lt, F.lit(LEAST_DEVIATION**2)))
     has = others > 0
     return j.select(
         "line_id", "site_no", "reading_date", "detector",
@@ -140,7 +144,9 @@ def volume_forecast(lines: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Forecast of each site's quarter-hour volumes for the final
     ``horizon_days`` of the data from its mean for the same weekday and
     quarter hour over the dates before; with the actual total and error
-    where the site reported that day."""
+    where the site reported that day.  Without such a date the site's mean for
+    the quarter hour counts, then the network's (``history_days`` is 0), so
+    every site gets 96 rows for each day."""
     s = site_slot_volumes(lines).select(
         "site_no", "slot_start", "vehicle_count", F.to_date("slot_start").alias("d"),
         F.dayofweek("slot_start").alias("dow"),
@@ -154,8 +160,13 @@ def volume_forecast(lines: DataFrame, horizon_days: int = 7) -> DataFrame:
     sites = s.select("site_no").distinct()
     days = sites.select("site_no", F.explode(F.sequence(first_forecast, last)).alias("d"))
     target = days.select("site_no", "d", F.dayofweek("d").alias("dow"))
-    pred = target.join(history, ["site_no", "dow"]).select(
-        "site_no", slot_start(F.col("d"), F.col("slot")).alias("slot_start"), "forecast", "weeks"
+    target = target.select("*", F.explode(F.sequence(F.lit(0), F.lit(95))).alias("slot"))
+    by_site = history.groupBy("site_no", "slot").agg((F.sum(F.col("forecast") * F.col("weeks")) / F.sum("weeks")).alias("site_mean"))
+    by_slot = by_site.groupBy("slot").agg(F.avg("site_mean").alias("network_mean"))
+    known = target.join(history, ["site_no", "dow", "slot"], "left").join(by_site, ["site_no", "slot"], "left").join(by_slot, "slot", "left")
+    pred = known.select(
+        "site_no", slot_start(F.col("d"), F.col("slot")).alias("slot_start"),
+        F.coalesce("forecast", "site_mean", "network_mean").alias("forecast"), F.coalesce("weeks", F.lit(0)).alias("weeks"),
     )
     actual = s.filter(F.col("d") >= first_forecast).select("site_no", "slot_start", "vehicle_count")
     j = pred.join(actual, ["site_no", "slot_start"], "left")

@@ -121,7 +121,8 @@ def dead_detector_lines(lines: DataFrame) -> DataFrame:
 
 def declared_total_mismatch(lines: DataFrame) -> DataFrame:
     """Valid lines whose controller-reported daily total (field 101, all
-    digits) differs from the sum of their cleaned cells."""
+    digits) differs from the sum of their cleaned cells.  A declared total too
+    long for a bigint is null."""
     v = valid_lines(lines).withColumn("_decl", F.trim(C.field(F.col("fields"), 101)))
     v = v.filter(F.col("_decl").rlike("^[0-9]+$"))
     out = v.select(
@@ -129,7 +130,7 @@ def declared_total_mismatch(lines: DataFrame) -> DataFrame:
         F.col("_decl").try_cast("bigint").alias("declared_total"),
         daily_total().cast("bigint").alias("counted_total"),
     )
-    return out.filter(F.col("declared_total").isNotNull() & (F.col("declared_total") != F.col("counted_total")))
+    return out.filter(~F.col("declared_total").eqNullSafe(F.col("counted_total")))
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:

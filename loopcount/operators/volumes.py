@@ -69,13 +69,13 @@ def site_slot_volumes(lines: DataFrame) -> DataFrame:
 def hourly_counts(counts: str = "counts"):
     """The 24 hourly sums of a 96-slot vector, as column expressions."""
     return [
-        sum(F.get(counts, F.lit(h * 4 + q)) for q in range(4)) for h in range(24)
+        sum(F.get(counts, F.lit(h * 4 + q)).cast("bigint") for q in range(4)) for h in range(24)
     ]
 
 
 def daily_total(counts: str = "counts"):
     """Sum of a 96-slot vector, expressed without higher-order functions."""
-    return sum(F.get(counts, F.lit(s)) for s in range(SLOTS))
+    return sum(F.get(counts, F.lit(s)).cast("bigint") for s in range(SLOTS))
 
 
 def daily_site_volume(lines: DataFrame) -> DataFrame:

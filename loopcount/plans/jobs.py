@@ -25,14 +25,20 @@ class JobResult:
 
 
 def quarantine_lines(lines: DataFrame, path: str | None) -> int:
-    """Write the invalid lines (with their reason) to ``path`` as Parquet
-    and return how many there were; nothing is written without a path."""
+    """Add the invalid lines (with their reason) to ``path`` as Parquet and
+    return how many were new there; nothing is written without a path.  A line
+    is known by its file, number and text, so a repeated run adds nothing."""
     if not path:
         return 0
     from pyspark.sql import Observation
 
     obs = Observation("quarantine")
-    parsing.quarantine(lines).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    bad = parsing.quarantine(lines)
+    if text.path_exists(lines.sparkSession, path):
+        known = lines.sparkSession.read.schema(bad.schema).parquet(path)
+        same = [bad[c].eqNullSafe(known[c]) for c in ("file_name", "line_no", "value")]
+        bad = bad.join(known, same, "left_anti")
+    bad.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return int(obs.get["rows"])
 
 
@@ -42,14 +48,17 @@ def _totals(lines: DataFrame) -> DataFrame:
 
 def volume_text_job(lines: DataFrame, output_path: str, quarantine_path: str | None = None) -> JobResult:
     """Totals as ``(key,count)`` lines into a new folder (fails if it
-    exists)."""
+    exists, before anything is written)."""
+    text.require_new_folder(lines.sparkSession, output_path)
     q = quarantine_lines(lines, quarantine_path)
     n = text.write_pair_text(features.slot_keys(_totals(lines)), output_path)
     return JobResult(n, q)
 
 
 def volume_sorted_tsv_job(lines: DataFrame, output_path: str, quarantine_path: str | None = None) -> JobResult:
-    """Totals as ``key<TAB>count`` lines sorted by key as text."""
+    """Totals as ``key<TAB>count`` lines sorted by key as text, into a new
+    folder (fails if it exists, before anything is written)."""
+    text.require_new_folder(lines.sparkSession, output_path)
     q = quarantine_lines(lines, quarantine_path)
     n = text.write_sorted_tsv(features.slot_keys(_totals(lines)), output_path)
     return JobResult(n, q)
@@ -188,7 +197,9 @@ def run_volume_job(
     ``output_path`` (replacing it when ``overwrite``), and/or upserts point
     features into ``table`` (recreated empty first when ``overwrite``),
     located from the site dictionary CSV at ``dictionary_path`` when given
-    (``site_no, lon, lat``).  Returns the number of totals written."""
+    (``site_no, lon, lat``).  A wrong argument, an existing output folder or a
+    dictionary that lists a site twice stops the job before it changes
+    anything.  Returns the number of totals written."""
     from ..sources import scan_readings
     from ..sources.tables import scan_coordinates
 
@@ -196,12 +207,17 @@ def run_volume_job(
         raise ValueError(f"output_format must be one of {OUTPUT_FORMATS}, not {output_format!r}")
     if not output_path and not table:
         raise ValueError("give an output_path, a table, or both")
+    if output_path and output_format == "sorted_tsv" and overwrite:
+        raise ValueError("the sorted text form never replaces an existing folder")
     lines = scan_readings(spark, readings_path, partitions)
+    points = scan_coordinates(spark, dictionary_path) if dictionary_path else None
+    if points is not None:
+        dictionaries.require_unique_sites(points)
+    if output_path and not overwrite:
+        text.require_new_folder(spark, output_path)
     written = 0
     if output_path:
         if output_format == "sorted_tsv":
-            if overwrite:
-                raise ValueError("the sorted text form never replaces an existing folder")
             written = volume_sorted_tsv_job(lines, output_path, quarantine_path).written
         elif overwrite:
             written = volume_overwrite_text_job(lines, output_path, quarantine_path).written
@@ -211,6 +227,5 @@ def run_volume_job(
     if table:
         if overwrite:
             feature_table.ensure_feature_table(spark, table, overwrite=True)
-        points = scan_coordinates(spark, dictionary_path) if dictionary_path else None
         written = feature_load_job(spark, lines, table, quarantine_path, points=points).written
     return written

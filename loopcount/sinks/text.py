@@ -25,6 +25,18 @@ def _write(lines: DataFrame, path: str, mode: str) -> int:
     return int(obs.get["rows"])
 
 
+def path_exists(spark, path: str) -> bool:
+    """Whether a file or folder is at ``path``, in any store Spark can reach."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
+def require_new_folder(spark, path: str) -> None:
+    """Raise FileExistsError if there is something at ``path`` already."""
+    if path_exists(spark, path):
+        raise FileExistsError(f"output folder {path!r} exists")
+
+
 def pair_lines(keyed: DataFrame) -> DataFrame:
     return keyed.select(F.format_string("(%s,%d)", "slot_key", "vehicle_count").alias("value"))
 

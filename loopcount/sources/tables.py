@@ -39,25 +39,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Make sure parsing has enough parallel tasks.
-
-    Parsing costs far more per byte than reading, so a scan that yields
-    fewer splits than the cluster has cores (a single small file, or one
-    Parquet row group) is spread round-robin first.  Large inputs already
-    have many splits and are returned as they are, adding no shuffle.  An
-    explicit ``partitions`` always repartitions to that count."""
-    if partitions:
-        return df.repartition(partitions)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """``df`` dealt over ``partitions`` tasks if a number is given; else as
+    its files split (``spark.sql.files.maxPartitionBytes`` sets the size)."""
+    return df.repartition(partitions) if partitions else df
 
 
 def reading_lines(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
-    """Stored raw lines: ``line_id, file_name, line_no, received_at, value``,
-    spread over the cluster's cores when the stored files give too few
-    splits (see ``spread``)."""
+    """Stored raw lines: ``line_id, file_name, line_no, received_at, value``."""
     return spread(read_table(spark, base, "reading_lines"), partitions)
 
 

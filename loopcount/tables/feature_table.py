@@ -62,17 +62,31 @@ def _remove_staged(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Replace exactly the ``reading_date`` partitions present in ``rows``."""
+#: Rows that one file of a date holds at most, about.
+ROWS_PER_FILE = 5_000_000
+
+
+def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, files_per_date: int) -> None:
+    """Replace exactly the ``reading_date`` partitions present in ``rows``.
+
+    Each date gets at most ``files_per_date`` files, whatever the number of
+    tasks, and every file is sorted by site and time."""
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
+    part = F.pmod(F.xxhash64("site_no"), F.lit(files_per_date))
+    ordered = rows.select(*FEATURE_COLUMNS).repartition("reading_date", part)
     try:
-        rows.select(*FEATURE_COLUMNS).write.insertInto(table, overwrite=True)
+        ordered.sortWithinPartitions("reading_date", "site_no", "timestamp").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
 
 
+def _dates(df: DataFrame) -> list:
+    """The reading dates of ``df``; a calendar, so few enough for the driver."""
+    return sorted(r[0] for r in df.select("reading_date").distinct().collect())
+
+
 def upsert_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
     """Merge ``batch`` into the table by ``feature_id``: batch rows replace
     stored rows with the same id; all other stored rows survive.  Returns
@@ -86,15 +100,14 @@ def upsert_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
         if staged.rows == 0:
             return 0
         new = spark.read.schema(FEATURE_SCHEMA).parquet(staged.path)
-        dates = new.select("reading_date").distinct()
-        stored = spark.table(table).join(F.broadcast(dates), "reading_date", "left_semi") if _few(dates) else (
-            spark.table(table).join(dates, "reading_date", "left_semi")
-        )
+        dates = _dates(new)
+        stored = spark.table(table).filter(F.col("reading_date").isin(dates))
         kept = stored.join(new.select("feature_id"), "feature_id", "left_anti")
         merged = new.unionByName(conform(kept))
         m = _stage(merged, spark, "feature-merge")
         merged_path = m.path
-        _overwrite_partitions(spark, table, spark.read.schema(FEATURE_SCHEMA).parquet(m.path))
+        files = -(-m.rows // len(dates) // ROWS_PER_FILE) or 1
+        _overwrite_partitions(spark, table, spark.read.schema(FEATURE_SCHEMA).parquet(m.path), files)
         spark.catalog.refreshTable(table)
         return staged.rows
     finally:
@@ -103,32 +116,17 @@ def upsert_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
             _remove_staged(spark, merged_path)
 
 
-_BROADCAST_DATES = 100_000
-
-
-def _few(dates: DataFrame) -> bool:
-    """True when the touched dates are few enough to broadcast (a bounded
-    calendar: one row per day)."""
-    return dates.limit(_BROADCAST_DATES + 1).count() <= _BROADCAST_DATES
-
-
-def compact_feature_table(spark: SparkSession, table: str, rows_per_file: int = 5_000_000) -> DataFrame:
-    """Rewrite every date partition into fewer files sorted by site and
-    time.  Content and partitioning are unchanged; partitions are replaced
-    one commit at a time by dynamic overwrite, so readers of other dates
-    are never disturbed.  Running it again changes nothing."""
-    current = spark.table(table)
-    total = current.count()
-    if total == 0:
-        return spark.table(table)
-    files = max(1, -(-total // rows_per_file))
-    ordered = current.repartitionByRange(files, "reading_date", "site_no", "timestamp").sortWithinPartitions(
-        "reading_date", "site_no", "timestamp"
-    )
-    staged = _stage(ordered, spark, "feature-compact")
-    try:
-        _overwrite_partitions(spark, table, spark.read.schema(FEATURE_SCHEMA).parquet(staged.path))
-        spark.catalog.refreshTable(table)
-    finally:
-        _remove_staged(spark, staged.path)
+def compact_feature_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rewrite the table date by date into fewer files sorted by site and
+    time.  Content and partitioning are unchanged; each date is one commit,
+    so readers of other dates are never disturbed and a stopped run can
+    simply be started again."""
+    for date in _dates(spark.table(table)):
+        staged = _stage(spark.table(table).filter(F.col("reading_date") == F.lit(date)), spark, "feature-compact")
+        try:
+            rows = spark.read.schema(FEATURE_SCHEMA).parquet(staged.path)
+            _overwrite_partitions(spark, table, rows, max(1, -(-staged.rows // rows_per_file)))
+            spark.catalog.refreshTable(table)
+        finally:
+            _remove_staged(spark, staged.path)
     return spark.table(table)
