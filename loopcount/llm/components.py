@@ -33,8 +33,8 @@ def components(edges: DataFrame) -> DataFrame:
     repeated edges are passed over.  The least node of a component is not listed.
     """
     a, b = edges.columns
-    edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), (F.col(a) + F.col(b)).alias("whole"))
-    edges = staged(edges.filter("whole IS NOT NULL AND a != b").select("a", "b").distinct(), "edges")
+    edges = edges.dropna().select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    edges = staged(edges.filter("a != b").distinct(), "edges")
     seen = None
     while True:
         # done when every node hangs on one node that hangs on nothing: then nothing moves any more

@@ -102,3 +102,10 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (159, 158), (100, 101)]
     got = components(spark.createDataFrame(edges, "x long, y long"))
     assert {tuple(r) for r in got.collect()} == {(i, 0) for i in range(1, 41)} | {(i, 100) for i in range(101, 160)}
+
+
+def test_components_of_ids_that_fill_64_bits(spark):
+    low, high = -(1 << 63), (1 << 63) - 1
+    edges = [(high, high - 1), (low, low + 1), (high, None)]
+    got = components(spark.createDataFrame(edges, "x long, y long"))
+    assert {tuple(r) for r in got.collect()} == {(high, high - 1), (low + 1, low)}
