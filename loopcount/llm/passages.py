@@ -3,8 +3,9 @@
 Pasted passages seldom keep to the layout, so texts are cut into paragraphs where
 their words say so: at a run of three words whose hash is the least of all runs
 up to ``REACH`` words around it.  The same passage is cut alike everywhere.
-Paragraphs that share a MinHash value are joined, confirmed by their exact Jaccard
-similarity and clustered; one paragraph of each cluster stays.
+Paragraphs that share a MinHash value of their five-word shingles are joined,
+confirmed by their exact Jaccard similarity and clustered; one paragraph of each
+cluster stays.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from .frames import staged
 from .words import Words, _BASE, chunks, mix, words_of
 
 REACH, RUN = 6, 3
+#: Words of a shingle; paragraphs are compared by their sets of these.
+SHINGLE = 5
 #: Shorter paragraphs are no passages.
 LEAST_WORDS = 8
 #: Bands of one value each: of equal paragraphs none is missed, of those three quarters alike 6 %.
@@ -28,7 +31,7 @@ BANDS = 2
 
 
 def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the run at each word; text, first word and end of each paragraph."""
+    """Hash of the shingle at each word; text, first word and end of each paragraph."""
     n = len(words.hashes)
     padded = np.concatenate([words.hashes, np.zeros(RUN, np.uint64)])
     runs = mix(padded[:n] + padded[1 : n + 1] * np.uint64(_BASE) + padded[2 : n + 2] * np.uint64(_BASE * _BASE % (1 << 64)))
@@ -42,70 +45,79 @@ def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     first = np.flatnonzero(least)
     end = np.append(first[1:], n)
     long = end - first >= LEAST_WORDS
-    return runs, text[first[long]], first[long], end[long]
+    later = np.append(runs[RUN - 1 :], np.zeros(RUN - 1, np.uint64))[:n]  # two runs that share a word make a shingle
+    return mix(runs + later * np.uint64(_BASE)), text[first[long]], first[long], end[long]
 
 
 def _banded(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, n_words, keys`` of every paragraph; ``first`` counts the document's words."""
+    """``doc_id, first, keys`` of every paragraph; ``first`` is the number of words before it."""
     salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             for part in chunks(batch):
                 words = words_of(part.column("text"))
-                runs, text, first, end = paragraphs(words)
-                inner = np.stack([first, end - RUN + 1], axis=1).ravel()
-                values = [np.minimum.reduceat(np.append(mix(runs ^ s), s), inner)[::2] if len(first) else first.astype(np.uint64) for s in salts]
+                shingles, text, first, end = paragraphs(words)
+                inner = np.stack([first, end - SHINGLE + 1], axis=1).ravel()
+                values = [np.minimum.reduceat(np.append(mix(shingles ^ s), s), inner)[::2] if len(first) else first.astype(np.uint64) for s in salts]
                 keys = pa.FixedSizeListArray.from_arrays(pa.array(np.stack(values, axis=1).ravel().view(np.int64)), BANDS)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(text)), pa.array((first - words.bounds[text]).astype(np.int32)),
-                     pa.array((end - first).astype(np.int32)), keys.cast(pa.list_(pa.int64()))], ["doc_id", "first", "n_words", "keys"])
+                     keys.cast(pa.list_(pa.int64()))], ["doc_id", "first", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {dict(docs.dtypes)['doc_id']}, first int, n_words int, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {dict(docs.dtypes)['doc_id']}, first int, keys array<long>")
 
 
-def _runs_of(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, runs``: the distinct word runs of the paragraphs that start at the words in ``wanted``."""
+def _shingles_of(docs: DataFrame) -> DataFrame:
+    """``doc_id, first, n_words, shingles``: the sets of the paragraphs that start at the words in ``wanted``."""
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             for part in chunks(batch):
                 words = words_of(part.column("text"))
-                runs, text, first, end = paragraphs(words)
+                shingles, text, first, end = paragraphs(words)
                 wanted = [set(x) for x in part.column("wanted").to_pylist()]
                 rows = [k for k, (t, f) in enumerate(zip(text.tolist(), (first - words.bounds[text]).tolist(), strict=True)) if f in wanted[t]]
-                sets = [np.unique(runs[first[k] : end[k] - RUN + 1]).view(np.int64) for k in rows]
+                sets = [np.unique(shingles[first[k] : end[k] - SHINGLE + 1]).view(np.int64) for k in rows]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(text[rows])), pa.array((first - words.bounds[text])[rows].astype(np.int32)),
-                     pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "first", "runs"])
+                     pa.array((end - first)[rows].astype(np.int32)), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "first", "n_words", "shingles"])
 
-    return docs.mapInArrow(batches, f"doc_id {dict(docs.dtypes)['doc_id']}, first int, runs array<long>")
+    return docs.mapInArrow(batches, f"doc_id {dict(docs.dtypes)['doc_id']}, first int, n_words int, shingles array<long>")
 
 
 def repeated_passages(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Every paragraph that another document has too: ``doc_id, first, n_words, cluster, removed``.
 
     ``first`` is the number of words before it, ``cluster`` the same for
-    paragraphs linked by ``100 * shared runs >= percent * all runs``, and
+    paragraphs linked by ``100 * shared shingles >= percent * all shingles``, and
     ``removed`` false for the one with the least ``doc_id`` and place, which
     stays.  Null, empty and short texts have no paragraphs; rows with a null
     ``doc_id`` are passed over, and rows that share one count as one document.
     """
     docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
-    place = F.struct("doc_id", "first")
-    every = staged(_banded(docs), "paragraphs")
-    keyed = every.select("doc_id", "first", "n_words", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min(place).alias("head"), F.max("doc_id").alias("last")).filter("head.doc_id < last")
-    met = staged(keyed.join(shared.select("key", "head"), "key").select("doc_id", "first", "n_words", "head"), "met-paragraphs")
+    node = F.xxhash64("doc_id", "first")
+    keyed = staged(_banded(docs), "paragraphs").select("doc_id", "first", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min(node).alias("head"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    met = staged(keyed.join(shared.select("key", "head"), "key").select("doc_id", "first", "head"), "met-paragraphs")
     wanted = met.groupBy("doc_id").agg(F.collect_set("first").alias("wanted"))
-    sets = _runs_of(docs.join(wanted, "doc_id")).dropDuplicates(["doc_id", "first"])
-    sets = staged(sets.select(F.xxhash64("doc_id", "first").alias("id"), "runs"), "paragraph-runs")
-    pairs = met.select(F.xxhash64("doc_id", "first").alias("b"), F.xxhash64("head.doc_id", "head.first").alias("a")).filter("a != b").distinct()
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("ra")), "a").join(sets.select(F.col("id").alias("b"), F.col("runs").alias("rb")), "b")
-    both = both.select("a", "b", F.size(F.array_intersect("ra", "rb")).alias("common"), (F.size("ra") + F.size("rb")).alias("total"))
-    found = components(both.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
-    found = staged(found.union(found.select("component", "component")).distinct(), "clusters")
-    rows = met.select("doc_id", "first", "n_words").distinct().withColumn("node", F.xxhash64("doc_id", "first"))
-    rows = rows.join(found, "node").select("doc_id", "first", "n_words", F.col("component").alias("cluster"))
-    heads = rows.groupBy("cluster").agg(F.min(place).alias("kept"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    return rows.join(heads, "cluster").select("doc_id", "first", "n_words", "cluster", (place != F.col("kept")).alias("removed"))
+    sets = _shingles_of(docs.join(wanted, "doc_id")).withColumns({"node": node, "same": F.xxhash64("shingles")})
+    sets = staged(sets, "paragraph-sets")
+    # paragraphs with equal sets are one class; only classes are compared and linked
+    members = staged(sets.drop("shingles").dropDuplicates(["node"]), "paragraph-classes")
+    classes = staged(sets.groupBy("same").agg(F.any_value("shingles").alias("shingles")), "class-sets")
+    class_of = members.select("node", "same")
+    pairs = met.select(node.alias("node"), "head").join(class_of, "node").select(F.col("same").alias("b"), F.col("head").alias("node")).distinct()
+    pairs = staged(pairs.join(class_of, "node").select(F.col("same").alias("a"), "b").filter("a != b").distinct(), "class-pairs")
+    side = lambda end: classes.select(F.col("same").alias(end), F.col("shingles").alias(f"s{end}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    both = both.select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("common"), (F.size("sa") + F.size("sb")).alias("total"))
+    linked = components(both.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
+
+    place = F.struct("doc_id", "first")
+    named = members.groupBy("same").agg(F.min(place).alias("kept"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    named = named.join(linked.withColumnRenamed("node", "same"), "same", "left").withColumn("cluster", F.coalesce("component", "same"))
+    named = staged(named.drop("component"), "named-classes")
+    heads = named.groupBy("cluster").agg(F.min("kept").alias("kept"), F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high")
+    named = named.select("same", "cluster").join(heads.select("cluster", "kept"), "cluster")
+    return members.join(named, "same").select("doc_id", "first", "n_words", "cluster", (place != F.col("kept")).alias("removed"))
