@@ -93,6 +93,14 @@ def late_line_report(spark: SparkSession, base: str) -> DataFrame:
     return quality.late_line_report(S.reading_lines(spark, base))
 
 
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    return quality.quarantine_summary(S.reading_lines(spark, base))
+
+
+def site_day_quality_score(spark: SparkSession, base: str) -> DataFrame:
+    return quality.site_day_quality_score(S.reading_lines(spark, base))
+
+
 # --- traffic reports ------------------------------------------------------------
 
 def weekday_profile(spark: SparkSession, base: str) -> DataFrame:

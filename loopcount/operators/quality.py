@@ -19,6 +19,9 @@ from .volumes import daily_total, site_day_series
 BAD = "aef"
 """Flag characters of a bad position: absent, empty or faulty."""
 
+STUCK = r",([1-9]\d*)(?:,\1){7},"
+"""Eight equal counts in a row, none of them 0, in a line's counts between commas."""
+
 MISSING = "ae"
 FAULTY = "f"
 
@@ -187,3 +190,45 @@ def late_line_report(lines: DataFrame) -> DataFrame:
     return v.groupBy("reading_date", "lag_days").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("site_no").alias("sites")
     )
+
+
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Invalid lines per file, day of arrival and reason.  The day is that of
+    the delivery, since an invalid line need not have a readable date."""
+    bad = parse_lines(lines).filter(F.col("status") == INVALID)
+    return bad.groupBy("file_name", F.to_date("received_at").alias("received_date"), "reason").agg(F.count(F.lit(1)).alias("bad_lines"))
+
+
+def site_day_quality_score(lines: DataFrame) -> DataFrame:
+    """One grade per site and day, from 0 (useless) to 1 (faultless): the
+    share of good cells times the share of lines without a fault.
+
+    Faults are those of ``dead_detector_lines``, ``stuck_detector_runs`` and
+    ``declared_total_mismatch``; a line with several counts in each column and
+    once in ``flagged_lines``.  Lines are parsed once and meet in one
+    aggregation: whether a zero line is dead is known once the site's day is
+    summed, so flagged lines are counted for both cases."""
+    declared = F.trim(C.field(F.col("fields"), 101))
+    v = valid_lines(lines).select(
+        "site_no", "reading_date", "cells_present", "flags", daily_total().alias("total"),
+        F.concat(F.lit(","), F.array_join("counts", ","), F.lit(",")).rlike(STUCK).alias("stuck"), declared.rlike("^[0-9]+$").alias("_stated"), declared.try_cast("bigint").alias("_declared"),
+    )
+    bad = C.count_chars(F.col("flags"), BAD)
+    v = v.select(
+        "site_no", "reading_date", "total", "stuck", bad.alias("bad"),
+        ((F.col("cells_present") == C.SLOTS) & (bad == 0) & (F.col("total") == 0)).alias("zero"),
+        (F.coalesce("_stated", F.lit(False)) & ~F.col("_declared").eqNullSafe(F.col("total"))).alias("mismatched"),
+    )
+    faulty = F.col("stuck") | F.col("mismatched")
+    g = v.groupBy("site_no", "reading_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("bad").alias("bad"), F.max("total").alias("most"),
+        F.count_if("zero").alias("zero"), F.count_if("stuck").alias("stuck_lines"), F.count_if("mismatched").alias("mismatched_lines"),
+        F.count_if(faulty).alias("faulty"), F.count_if(faulty | F.col("zero")).alias("faulty_or_zero"),
+    )
+    counted = F.col("most") > 0
+    g = g.select(
+        "site_no", "reading_date", "lines", (F.lit(1.0) - F.col("bad") / (F.lit(C.SLOTS) * F.col("lines"))).alias("completeness"),
+        F.when(counted, F.col("zero")).otherwise(0).cast("bigint").alias("dead_lines"), "stuck_lines", "mismatched_lines",
+        F.when(counted, F.col("faulty_or_zero")).otherwise(F.col("faulty")).alias("flagged_lines"),
+    )
+    return g.select("*", (F.col("completeness") * (F.lit(1.0) - F.col("flagged_lines") / F.col("lines"))).alias("quality_score"))
