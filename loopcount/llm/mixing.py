@@ -44,21 +44,23 @@ def source_targets(sources: DataFrame, weights: list[float], share: float, repea
 
 
 def _queued(docs: DataFrame, weights: list[float], share: float, repeats: int, seed: int) -> DataFrame:
-    """Each row (``_row``) with its place in its source's queue and its number of copies."""
+    """Each row (its columns numbered ``_0``, ``_1``, ...) with its place in its source's queue and its number of copies."""
     turn = F.xxhash64(F.lit(seed), "doc_id", "text")
-    part = F.shiftright(turn, 64 - (PARTS.bit_length() - 1))
+    # the name and whether there is one, so that the join and the window share one shuffle of the rows
+    keys = [F.coalesce("source", F.lit("")).alias("_name"), F.isnull("source").alias("_unnamed"),
+            F.shiftright(turn, 64 - (PARTS.bit_length() - 1)).alias("_part")]
     size = word_count(F.col("text"))
-    parts = docs.select("source", part.alias("part"), size.alias("size")).groupBy("source", "part").agg(F.sum("size").alias("words"))
-    queue = Window.partitionBy("source").orderBy("part")
+    parts = docs.select("source", *keys, size.alias("size")).groupBy("source", "_name", "_unnamed", "_part").agg(F.sum("size").alias("words"))
+    queue = Window.partitionBy("source").orderBy("_part")
     parts = staged(parts.select(
-        "source", "part", F.sum("words").over(Window.partitionBy("source")).alias("source_size"),
+        "source", "_name", "_unnamed", "_part", F.sum("words").over(Window.partitionBy("source")).alias("source_size"),
         (F.sum("words").over(queue) - F.col("words")).alias("before")), "queue-parts")
     targets = source_targets(parts.select("source", "source_size").distinct(), weights, share, repeats)
     targets = targets.select(F.col("source").alias("s"), "weight", "target")
-    parts = parts.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    rows = docs.select(F.struct("*").alias("_row"), F.col("source").alias("_source"), part.alias("_part"), turn.alias("_turn"), size.alias("size"))
-    rows = rows.join(parts, F.col("_source").eqNullSafe(F.col("source")) & (F.col("_part") == F.col("part")))
-    served = Window.partitionBy("_source", "_part").orderBy("_turn", "size").rowsBetween(Window.unboundedPreceding, 0)
+    parts = parts.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s", "source")
+    own = [F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(docs.columns)]
+    rows = docs.select(*own, *keys, turn.alias("_turn"), size.alias("size")).join(parts, ["_name", "_unnamed", "_part"])
+    served = Window.partitionBy("_name", "_unnamed", "_part").orderBy("_turn", "size").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_end", F.col("before") + F.sum("size").over(served))
     rounds = F.floor(F.try_divide(F.col("target") - F.col("_end") + F.col("size") / 2, F.col("source_size"))) + 1
     copies = F.coalesce(F.greatest(F.lit(0), F.least(F.lit(repeats), rounds)), F.lit(0)).cast("int")
@@ -79,13 +81,13 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, repea
     """
     rows = _queued(docs, weights, share, repeats, seed).orderBy(F.col("_end") / F.col("weight"), "_turn")
     added = ("size", "source_size", "target", "copies", "taken")
-    others = [F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c not in added]
+    others = [F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns) if c not in added]
     return rows.select(*others, "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, repeats: int = 2, seed: int = 0) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row per copy taken, in the order of serving."""
     rows = _queued(docs, weights, share, repeats, seed).filter(F.col("copies") > 0)
-    rows = rows.select("_row", "_end", "source_size", "weight", "_turn", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("_round"))
+    rows = rows.withColumn("_round", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     finish = (F.col("_end") + F.col("_round") * F.col("source_size")) / F.col("weight")
-    return rows.orderBy(finish, "_turn").select("_row.*")
+    return rows.orderBy(finish, "_turn").select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)])
