@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import sources as S
-from .operators import dictionaries, estimates, features, parsing, profiles, quality, spatial, volumes
+from .operators import dictionaries, estimates, features, movements, neighbours, parsing, profiles, quality, spatial, volumes
+from .plans import jobs
+from .session import scratch_path
+from .sinks import geojson
 
 
 def site_slot_volumes(spark: SparkSession, base: str) -> DataFrame:
@@ -31,8 +34,10 @@ def slot_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Invalid lines with the first reason they fail."""
-    return parsing.quarantine(S.reading_lines(spark, base))
+    """Set the invalid lines aside in a table of their own, each with the first reason it fails."""
+    path = scratch_path(spark, "quarantine")
+    jobs.quarantine_lines(S.reading_lines(spark, base), path)
+    return spark.read.parquet(path)
 
 
 def daily_site_volume(spark: SparkSession, base: str) -> DataFrame:
@@ -101,6 +106,10 @@ def site_day_quality_score(spark: SparkSession, base: str) -> DataFrame:
     return quality.site_day_quality_score(S.reading_lines(spark, base))
 
 
+def approach_movement_volumes(spark: SparkSession, base: str) -> DataFrame:
+    return movements.approach_movement_volumes(S.reading_lines(spark, base), S.lane_layouts(spark, base), S.detector_lanes(spark, base))
+
+
 # --- traffic reports ------------------------------------------------------------
 
 def weekday_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -222,6 +231,13 @@ def stored_vs_recomputed(spark: SparkSession, base: str) -> DataFrame:
     return features.stored_vs_recomputed(stored, recomputed)
 
 
+def feature_geojson_export(spark: SparkSession, base: str) -> DataFrame:
+    """Export the stored features as GeoJSON lines to a new folder, and read them back."""
+    path = scratch_path(spark, "geojson")
+    geojson.write_geojson(S.volume_features(spark, base), path)
+    return geojson.read_geojson(spark, path)
+
+
 # --- spatial ------------------------------------------------------------------------
 
 def spatial_grid_hourly_volume(spark: SparkSession, base: str) -> DataFrame:
@@ -233,6 +249,11 @@ def nearest_sites(spark: SparkSession, base: str) -> DataFrame:
     return spatial.nearest_sites(dictionaries.located_sites(S.site_points(spark, base)))
 
 
+def neighbour_volume_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """How closely each site's ups and downs follow those of its three nearest sites."""
+    return neighbours.neighbour_volume_correlation(volumes.site_day_series(S.reading_lines(spark, base)), nearest_sites(spark, base))
+
+
 def site_proximity_groups(spark: SparkSession, base: str) -> DataFrame:
     return spatial.proximity_groups(dictionaries.located_sites(S.site_points(spark, base)))
 

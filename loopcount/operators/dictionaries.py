@@ -86,12 +86,17 @@ def invalid_site_points(points: DataFrame) -> DataFrame:
     return e.filter(F.col("problem").isNotNull())
 
 
+def tidy_approach(approach: F.Column) -> F.Column:
+    """An approach trimmed, with inner white space collapsed."""
+    return F.trim(F.regexp_replace(approach, r"\s+", " "))
+
+
 def lane_layout_table(layouts: DataFrame) -> DataFrame:
     """Typed, tidied lane layouts: approach trimmed with inner white space
     collapsed, movement upper-cased; rows equal after tidying kept once."""
     t = layouts.select(
         "site_no",
-        F.regexp_replace(F.trim(F.regexp_replace("approach", r"\s+", " ")), r"^ +| +$", "").alias("approach"),
+        tidy_approach(F.col("approach")).alias("approach"),
         F.col("lane_no").cast("int").alias("lane_no"),
         F.upper("movement").alias("movement"),
         F.col("link_id").cast("bigint").alias("link_id"),

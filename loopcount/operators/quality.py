@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import cells as C
+from ..session import checkpoint_root
 from .parsing import INVALID, VALID, parse_lines, valid_lines
 from .volumes import daily_total, site_day_series
 
@@ -152,14 +153,14 @@ def missing_site_days(lines: DataFrame) -> DataFrame:
     """Known sites and dates, within the period the valid lines cover, with
     no valid line.
 
-    The period bounds are scalar subqueries evaluated once; each known
-    site's calendar is generated from them and the delivered site-days are
-    removed with an anti join."""
-    v = valid_lines(lines).select("site_no", "reading_date")
-    first = v.select(F.min("reading_date")).scalar()
-    last = v.select(F.max("reading_date")).scalar()
-    present = v.distinct()
-    sites = v.select("site_no").distinct()
+    Lines are parsed once, down to the delivered site-days.  These give the
+    period and the sites; each site's calendar is generated, and the delivered
+    days are removed with an anti join."""
+    checkpoint_root(lines.sparkSession)
+    present = valid_lines(lines).select("site_no", "reading_date").distinct().checkpoint()
+    first = present.select(F.min("reading_date")).scalar()
+    last = present.select(F.max("reading_date")).scalar()
+    sites = present.select("site_no").distinct()
     calendar = sites.select("site_no", F.explode(F.sequence(first, last)).alias("reading_date"))
     return calendar.join(present, ["site_no", "reading_date"], "left_anti")
 

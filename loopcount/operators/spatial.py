@@ -81,63 +81,48 @@ def _candidate_pairs(queries: DataFrame, points: DataFrame, h: float) -> DataFra
     )
 
 
-def _typical_spacing_km(points: DataFrame) -> float | None:
-    """Mean spacing of the points if spread evenly over their bounding box,
-    from one small aggregate; None without points."""
-    r = points.agg(
-        F.count(F.lit(1)).alias("n"), F.min("lat").alias("a"), F.max("lat").alias("b"),
-        F.min("lon").alias("c"), F.max("lon").alias("d"),
-    ).first()
-    if not r or not r["n"]:
-        return None
-    mid = math.radians((r["a"] + r["b"]) / 2)
-    height = math.radians(r["b"] - r["a"]) * EARTH_RADIUS_KM
-    width = math.radians(r["d"] - r["c"]) * EARTH_RADIUS_KM * max(math.cos(mid), 0.01)
-    area = max(height, 0.001) * max(width, 0.001)
-    return math.sqrt(area / r["n"])
+def _first_edge_km(points: DataFrame) -> float:
+    """The smallest cell edge at which a cell that isn't empty holds two sites
+    on average, from one small aggregate.  A few far-off sites fill a few
+    cells more and hardly change it."""
+    edges = [2.0**k for k in range(-5, 14)]
+    occupied = [F.approx_count_distinct(F.xxhash64(*_cell(chord_for_km(km)))) for km in edges]
+    sites, *cells = _unit_vector(points).agg(F.count(F.lit(1)), *occupied).first()
+    return next((km for km, n in zip(edges, cells, strict=True) if 2 * n <= sites), edges[-1])
 
 
 def nearest_sites(located: DataFrame, k: int = 3, start_km: float | None = None) -> DataFrame:
     """The ``k`` nearest other located sites of every located site (ties by
     site number), with their great-circle distance.
 
-    The first level's cell edge is twice the typical spacing of the sites
-    (from their bounding box) unless ``start_km`` is given; the level only
-    changes how much work each round does, never the result.
-
-    Exact by construction: at grid level ``h`` a site is settled once at
-    least ``k`` candidates lie within chord ``h``, because every point
-    outside the 27-cell neighbourhood is farther than ``h``.  Unsettled
-    sites move to the next level with twice the cell edge; the last level
-    (edge 2, the sphere's diameter) sees every point, so sites with fewer
-    than ``k`` others finish there.  Each level is checkpointed so the
-    lineage stays short."""
+    The first cell edge follows the density of the sites unless ``start_km``
+    is given; it only changes how much work each round does, never the result.
+
+    Exact by construction: at cell edge ``h`` a site is settled once its
+    ``k``-th candidate lies within chord ``h``, because every point outside
+    the 27-cell neighbourhood is farther than ``h``.  Only unsettled sites
+    move on to cells four times as wide; the last level (edge 2, the sphere's
+    diameter) sees every point, so sites with fewer than ``k`` others finish
+    there.  Each level is checkpointed so the lineage stays short."""
     from ..session import checkpoint_root
 
     checkpoint_root(located.sparkSession)
     pts = located.select("site_no", "lon", "lat")
-    pending = pts
-    results = []
-    if start_km is None:
-        spacing = _typical_spacing_km(pts)
-        start_km = 1.0 if spacing is None else max(2.0 * spacing, 0.05)
-    h = chord_for_km(start_km)
+    pending, results = pts, []
+    h = chord_for_km(start_km or _first_edge_km(pts))
+    by_distance = Window.partitionBy("site_no").orderBy("distance_km", "neighbour")
     while True:
-        last = h >= 2.0
         pairs = _candidate_pairs(pending, pts, min(h, 2.0))
-        w = Window.partitionBy("site_no").orderBy("distance_km", "neighbour")
-        ranked = pairs.select("*", F.row_number().over(w).alias("rank"))
-        close = pairs.filter(F.col("chord") <= F.lit(h)).groupBy("site_no").agg(F.count(F.lit(1)).alias("_near"))
-        top = ranked.filter(F.col("rank") <= k)
-        if last:
+        top = pairs.select("*", F.row_number().over(by_distance).alias("rank")).filter(F.col("rank") <= k).checkpoint()
+        if h >= 2.0:
             results.append(top)
             break
-        settled = close.filter(F.col("_near") >= k).select("site_no")
+        settled = top.filter((F.col("rank") == k) & (F.col("chord") <= h)).select("site_no")
         results.append(top.join(settled, "site_no", "left_semi"))
         pending = pending.join(settled, "site_no", "left_anti").checkpoint()
         if pending.isEmpty():
             break
-        h *= 2.0
+        h *= 4.0
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

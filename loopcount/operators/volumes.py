@@ -20,12 +20,13 @@ from ..functions.keys import slot_start
 from .parsing import VALID, parse_lines, valid_lines
 
 
-def sum_slots(valid: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group of ``keys``: ``lines`` (valid lines, repeats included) and
-    ``counts``, the array of the 96 exact (bigint) slot sums."""
+def sum_slots(valid: DataFrame, keys: list[str], *more: F.Column) -> DataFrame:
+    """Per group of ``keys``: ``lines`` (valid lines, repeats included),
+    ``more`` aggregates and ``counts``, the array of the 96 exact (bigint)
+    slot sums."""
     sums = [F.sum(F.get("counts", F.lit(s))).alias(f"_s{s}") for s in range(SLOTS)]
-    agg = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), *sums)
-    return agg.select(*keys, "lines", F.array(*[f"_s{s}" for s in range(SLOTS)]).alias("counts"))
+    agg = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), *more, *sums)
+    return agg.select(*[c for c in agg.columns if not c.startswith("_s")], F.array(*[f"_s{s}" for s in range(SLOTS)]).alias("counts"))
 
 
 def sum_valid_slots(parsed: DataFrame, keys: list[str]) -> DataFrame:
@@ -73,6 +74,14 @@ def hourly_counts(counts: str = "counts"):
     ]
 
 
+def hour_rows(days: DataFrame, keys: list[str], hours: list, name: str) -> DataFrame:
+    """One row per clock hour of each row of ``days``: ``keys``, ``hour_start`` and the hour's value as ``name``."""
+    values = F.array(*[F.struct(F.lit(h).alias("h"), c.alias("v")) for h, c in enumerate(hours)])
+    e = days.select(*keys, "reading_date", F.inline(values))
+    start = F.col("reading_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("h"))
+    return e.select(*keys, start.alias("hour_start"), F.col("v").alias(name))
+
+
 def daily_total(counts: str = "counts"):
     """Sum of a 96-slot vector, expressed without higher-order functions."""
     return sum(F.get(counts, F.lit(s)).cast("bigint") for s in range(SLOTS))
@@ -87,14 +96,7 @@ def daily_site_volume(lines: DataFrame) -> DataFrame:
 
 def hourly_site_volume(lines: DataFrame) -> DataFrame:
     """Vehicles per site and clock hour: 24 rows per site-date."""
-    series = site_day_series(lines)
-    hours = F.array(*[F.struct(F.lit(h).alias("h"), c.alias("v")) for h, c in enumerate(hourly_counts())])
-    e = series.select("site_no", "reading_date", F.inline(hours))
-    return e.select(
-        "site_no",
-        (F.col("reading_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("h"))).alias("hour_start"),
-        F.col("v").alias("hourly_volume"),
-    )
+    return hour_rows(site_day_series(lines), ["site_no"], hourly_counts(), "hourly_volume")
 
 
 def hourly_pivot(lines: DataFrame) -> DataFrame:

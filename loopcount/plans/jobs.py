@@ -175,6 +175,20 @@ def reload_late_dates(spark: SparkSession, lines: DataFrame, table: str, since:
     return JobResult(n, 0)
 
 
+def withdraw_deliveries(spark: SparkSession, lines: DataFrame, table: str, day: str) -> int:
+    """Take the lines received on ``day`` out of the feature table again.
+
+    Every site and date that they touched is summed anew from its lines of all
+    other days, with the placeholder point; where none is left, its features
+    go.  Other features, and the files of other dates, stay as they are.
+    Returns how many features were replaced or removed."""
+    v = parsing.valid_lines(lines).select("site_no", "reading_date", "counts", (F.to_date("received_at") == F.lit(day).cast("date")).alias("_gone"))
+    counts = F.when(~F.col("_gone"), F.col("counts"))
+    v = v.select("site_no", "reading_date", counts.alias("counts"), F.col("_gone").cast("int").alias("_gone"))
+    touched = volumes.sum_slots(v, ["site_no", "reading_date"], F.max("_gone").alias("_gone")).filter("_gone = 1")
+    return feature_table.upsert_features(spark, features.point_features(volumes.explode_slots(touched, ["site_no"])), table)
+
+
 OUTPUT_FORMATS = ("pairs", "sorted_tsv")
 
 

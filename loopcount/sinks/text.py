@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def _write(lines: DataFrame, path: str, mode: str) -> int:
+def write_lines(lines: DataFrame, path: str, mode: str) -> int:
+    """Write ``lines`` (one text column) in a save mode and return their number."""
     obs = Observation("text-sink")
     lines.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).text(path)
     return int(obs.get["rows"])
@@ -43,12 +44,12 @@ def pair_lines(keyed: DataFrame) -> DataFrame:
 
 def write_pair_text(keyed: DataFrame, path: str) -> int:
     """Write ``(key,count)`` lines into a new folder."""
-    return _write(pair_lines(keyed), path, "errorifexists")
+    return write_lines(pair_lines(keyed), path, "errorifexists")
 
 
 def overwrite_pair_text(keyed: DataFrame, path: str) -> int:
     """Replace the folder's content with ``(key,count)`` lines."""
-    return _write(pair_lines(keyed), path, "overwrite")
+    return write_lines(pair_lines(keyed), path, "overwrite")
 
 
 def write_sorted_tsv(keyed: DataFrame, path: str) -> int:
@@ -56,7 +57,7 @@ def write_sorted_tsv(keyed: DataFrame, path: str) -> int:
     ordered = keyed.orderBy("slot_key").select(
         F.concat_ws("\t", "slot_key", F.col("vehicle_count").cast("string")).alias("value")
     )
-    return _write(ordered, path, "errorifexists")
+    return write_lines(ordered, path, "errorifexists")
 
 
 def read_lines(spark, path: str) -> DataFrame:

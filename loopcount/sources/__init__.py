@@ -1,5 +1,5 @@
-"""Readers for count lines, the site dictionary, lane layouts, stored
-features and the load log."""
+"""Readers for count lines, the site dictionary, lane layouts,
+detectors, stored features and the load log."""
 
 from .tables import (
     read_table,
@@ -9,6 +9,7 @@ from .tables import (
     scan_site_layouts,
     site_points,
     lane_layouts,
+    detector_lanes,
     volume_features,
     load_log,
 )

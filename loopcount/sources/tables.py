@@ -10,7 +10,7 @@ spread a single huge unsplittable file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,10 @@ def lane_layouts(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "lane_layouts")
 
 
+def detector_lanes(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "detector_lanes")
+
+
 def volume_features(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "volume_features")
 
@@ -68,23 +72,30 @@ def load_log(spark: SparkSession, base: str) -> DataFrame:
 def scan_readings(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Raw count files as lines in the stored-line layout.
 
-    ``line_id`` is unique but carries no order; ``file_name`` is the base
-    name of the file; ``line_no`` is not known for a split text scan and is
-    left null; ``received_at`` is the file's modification time.
+    ``path`` holds text files, or a landing folder with the files of each
+    delivery under ``received_at=<time>/file_name=<name>/``.  Without such
+    folders, ``file_name`` is the file's own name and ``received_at`` the time
+    it was last changed.  ``line_no`` is the line's place in its file, from 1,
+    however the file is split for reading; ``line_id`` is unique but carries
+    no order.  A line ends with LF, CR or CR LF.
     """
-    raw = spark.read.text(path).select(
-        "value",
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-    )
-    raw = spread(raw, partitions)
-    return raw.select(
+    raw = spark.read.text(path)
+    name, received = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    if "file_name" in raw.columns:  # read names as they are, not as numbers or dates
+        raw = spark.read.schema("value string, received_at string, file_name string").text(path)
+        name, received = F.col("file_name"), F.col("received_at").cast("timestamp_ntz")
+    lines = raw.select(
+        "value", name.alias("file_name"), received.alias("received_at"),
+        F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("line_id"),
-        "file_name",
-        F.lit(None).cast("int").alias("line_no"),
-        "received_at",
-        "value",
     )
+    # ids run on inside a split; what turns them into places is one small row per split of a file
+    splits = lines.groupBy("_file", "_start").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_start")) - F.col("_lines")
+    splits = splits.select("_file", "_start", (before - F.col("_first") + 1).alias("_shift"))
+    placed = lines.join(F.broadcast(splits), ["_file", "_start"], "left")
+    placed = placed.select("line_id", "file_name", (F.col("line_id") + F.col("_shift")).cast("int").alias("line_no"), "received_at", "value")
+    return spread(placed, partitions)
 
 
 def scan_site_layouts(spark: SparkSession, path: str) -> DataFrame:

@@ -89,9 +89,10 @@ def _dates(df: DataFrame) -> list:
 
 def upsert_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
     """Merge ``batch`` into the table by ``feature_id``: batch rows replace
-    stored rows with the same id; all other stored rows survive.  Returns
-    the number of batch rows, counted while the batch is staged.  Loading
-    the same batch twice gives the same table."""
+    stored rows with the same id; all other stored rows survive.  A batch row
+    whose ``vehicle_count`` is null takes the stored row away and leaves none.
+    Returns the number of batch rows, counted while the batch is staged.
+    Loading the same batch twice gives the same table."""
     if not spark.catalog.tableExists(table):
         raise ValueError(f"feature table {table!r} does not exist; create it with ensure_feature_table first")
     staged = _stage(conform(batch), spark, "feature-batch")
@@ -103,11 +104,14 @@ def upsert_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
         dates = _dates(new)
         stored = spark.table(table).filter(F.col("reading_date").isin(dates))
         kept = stored.join(new.select("feature_id"), "feature_id", "left_anti")
-        merged = new.unionByName(conform(kept))
+        merged = new.filter("vehicle_count IS NOT NULL").unionByName(conform(kept))
         m = _stage(merged, spark, "feature-merge")
         merged_path = m.path
         files = -(-m.rows // len(dates) // ROWS_PER_FILE) or 1
-        _overwrite_partitions(spark, table, spark.read.schema(FEATURE_SCHEMA).parquet(m.path), files)
+        rows = spark.read.schema(FEATURE_SCHEMA).parquet(m.path)
+        _overwrite_partitions(spark, table, rows, files)
+        for date in set(dates) - set(_dates(rows)):  # an overwrite leaves dates without any row as they were
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (reading_date = DATE '{date}')")
         spark.catalog.refreshTable(table)
         return staged.rows
     finally:

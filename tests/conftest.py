@@ -13,7 +13,7 @@ import pytest
 
 from loopcount.session import local_session
 
-TABLES = ["reading_lines", "site_points", "lane_layouts", "volume_features", "load_log"]
+TABLES = ["reading_lines", "site_points", "lane_layouts", "detector_lanes", "volume_features", "load_log"]
 
 
 @pytest.fixture(scope="session")
