@@ -1,7 +1,7 @@
 """Quality rules whose limits follow each language and source.
 
-Every document is measured.  A mergeable quantile sketch per language and source
-then says what is usual there, and a document is rejected where a measure lies
+Every document is measured.  Mergeable quantile sketches per language and source,
+per language and of all documents then say what is usual there, and a document is rejected where a measure lies
 far above the usual, instead of above one limit for all.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .frames import staged
@@ -21,12 +21,14 @@ _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 WINDOW = 5
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_doubled"]
 
-#: Measures of a document, and the least distance from the usual that counts as far.
+#: Measures of a document, the least distance from the usual that counts as far, and the most a measure can be.
 MEASURES = {
-    "symbol_share": ("n_symbols / word_chars", 0.02),
-    "word_length": ("word_chars / n_words", 6.0),
-    "doubled_share": ("n_doubled / n_words", 0.2),
+    "symbol_share": ("n_symbols / word_chars", 0.02, 1.0),
+    "word_length": ("word_chars / n_words", 6.0, float("inf")),
+    "doubled_share": ("n_doubled / n_words", 0.2, 1.0),
 }
+#: Fewer documents don't say what is usual.
+LEAST_DOCS = 20
 
 
 def count_batch(texts: pa.Array) -> list[np.ndarray]:
@@ -82,27 +84,46 @@ def measured(docs: DataFrame) -> DataFrame:
     return narrow.mapInArrow(batches, schema)
 
 
+def _limits(sound: DataFrame, spread: float) -> DataFrame:
+    """``_lang, _source`` and the limit of each measure there.
+
+    The spread is taken below the median, where documents with too much of
+    something don't reach.  A group that is small, or so mixed that its limit
+    would be out of reach, takes the limit of its language, or else of all.
+    """
+    usual = sound.rollup(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
+        F.grouping_id().alias("level"), F.count("*").alias("n"),
+        *[F.kll_sketch_agg_double(F.expr(value)).alias(name) for name, (value, _, _) in MEASURES.items()])
+
+    def limit(name: str, least: float, most: float) -> Column:
+        middle, low = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.1))
+        found = middle + F.greatest(F.lit(least), spread * (middle - low))
+        return F.when((F.col("level") == 3) | ((F.col("n") >= LEAST_DOCS) & (found < most)), found).alias(name)
+
+    levels = staged(usual.select("_lang", "_source", "level", *[limit(name, least, most) for name, (_, least, most) in MEASURES.items()]), "quality-limits")
+    own = levels.filter("level = 0").alias("own")
+    of_lang = levels.filter("level = 1").alias("of_lang")
+    of_all = levels.filter("level = 3").alias("of_all")
+    both = own.join(of_lang, F.col("own._lang").eqNullSafe(F.col("of_lang._lang"))).crossJoin(of_all)
+    return both.select("own._lang", "own._source", *[F.coalesce(f"own.{m}", f"of_lang.{m}", f"of_all.{m}").alias(m) for m in MEASURES])
+
+
 def judged(docs: DataFrame, spread: float = 8.0) -> DataFrame:
     """Every row's ``measured`` columns, with ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 10 words, or over 20 % of them in repeated runs.
     Of the others, a document is rejected if a measure exceeds the median of its
     language and source by more than ``spread`` times the distance from there to
-    the 90th percentile, and by the least distance of that measure.  Null
-    languages and sources form groups of their own.  A null or empty text fails.
+    the 10th percentile, and by the least distance of that measure.  Languages
+    and sources that don't say what is usual follow wider groups (``_limits``).
+    Null ones form groups of their own.  A null or empty text fails.
     """
     counts = staged(measured(docs), "quality-counts")
     counts = counts.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
-    sound = counts.filter(~F.col("base_failed"))
-    usual = sound.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
-        *[F.kll_sketch_agg_double(F.expr(value)).alias(name) for name, (value, _) in MEASURES.items()])
-    limits = usual.select("_lang", "_source", *[
-        (F.kll_sketch_get_quantile_double(name, F.lit(0.5)) + F.greatest(F.lit(least), spread * (
-            F.kll_sketch_get_quantile_double(name, F.lit(0.9)) - F.kll_sketch_get_quantile_double(name, F.lit(0.5))))).alias(name)
-        for name, (_, least) in MEASURES.items()])
+    limits = _limits(counts.filter(~F.col("base_failed")), spread)
     both = counts.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     usual_here = F.lit(True)
-    for name, (value, _) in MEASURES.items():
+    for name, (value, _, _) in MEASURES.items():
         usual_here &= F.expr(value) <= F.col(name)
     return both.select(*counts.columns, F.when(F.col("base_failed"), False).otherwise(usual_here).alias("kept"))
 

@@ -51,6 +51,18 @@ def test_far_measures_are_rejected_per_source(spark):
     assert quality_rules.judged(docs.limit(0)).count() == 0
 
 
+def test_junk_is_rejected_in_dirty_and_in_small_groups(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7)))
+    clean = [" ".join(word() for _ in range(60)) for _ in range(300)]
+    junk = lambda t: re.sub(" ", "### ", t)  # made up for the test
+    source = lambda i: "dirty" if i < 100 else "tiny%d" % i if i < 110 else "clean"
+    rows = [(i, junk(t) if i < 30 or 100 <= i < 105 else t, "en", source(i), 1, "") for i, t in enumerate(clean)]
+    rows += [(900, junk(clean[0]), "xx", "one", 1, ""), (901, clean[1], None, None, 1, "")]  # languages of one document
+    kept = {r.doc_id for r in quality_rules.keep_good(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {r[0] for r in rows if "#" not in r[1]}
+
+
 def shingles(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
