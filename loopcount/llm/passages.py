@@ -36,11 +36,12 @@ def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     padded = np.concatenate([words.hashes, np.zeros(RUN, np.uint64)])
     runs = mix(padded[:n] + padded[1 : n + 1] * np.uint64(_BASE) + padded[2 : n + 2] * np.uint64(_BASE * _BASE % (1 << 64)))
     text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    inside = np.where(np.arange(n) + RUN <= words.bounds[1:][text], runs, np.uint64((1 << 64) - 1))  # others hold words of the next text
     least = np.ones(n, dtype=bool)
     for k in range(1, REACH + 1):
         apart = text[k:] != text[:-k]
-        least[k:] &= apart | (runs[k:] < runs[:-k])
-        least[:-k] &= apart | (runs[:-k] < runs[k:])
+        least[k:] &= apart | (inside[k:] < inside[:-k])
+        least[:-k] &= apart | (inside[:-k] < inside[k:])
     least[words.bounds[:-1][words.bounds[:-1] < n]] = True
     first = np.flatnonzero(least)
     end = np.append(first[1:], n)

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from loopcount.llm.fingerprints import anchors, fingerprint, fingerprint_likeness, likeness
-from loopcount.llm.passages import repeated_passages
+from loopcount.llm.passages import paragraphs, repeated_passages
+from loopcount.llm.words import words_of
 
 
 def text(rng, n):
@@ -33,6 +34,22 @@ def test_fingerprint_columns(spark):
     assert [r.x for r in got] == [1.0, 1.0, 0.0]
 
 
+def cuts(texts):
+    words = words_of(pa.array(texts))
+    _, owner, first, end = paragraphs(words)
+    found = [[] for _ in texts]
+    for t, a, b in zip(owner.tolist(), first.tolist(), end.tolist()):
+        found[t].append((a - int(words.bounds[t]), b - int(words.bounds[t])))
+    return found
+
+
+def test_paragraphs_do_not_depend_on_the_batch():
+    rng = random.Random(11)
+    texts = [text(rng, rng.randint(0, 60)) for _ in range(400)]
+    alone = [cuts([t])[0] for t in texts]
+    assert cuts(texts) == alone and cuts(texts[::-1]) == alone[::-1]
+
+
 def test_passages_inside_other_text_are_found(spark):
     rng = random.Random(10)
     passages = [text(rng, 70) for _ in range(6)]
