@@ -3,9 +3,11 @@
 Pasted passages seldom keep to the layout, so texts are cut into paragraphs where
 their words say so: at a run of three words whose hash is the least of all runs
 up to ``REACH`` words around it.  The same passage is cut alike everywhere.
-Paragraphs that share a MinHash value of their five-word shingles are joined,
-confirmed by their exact Jaccard similarity and clustered; one paragraph of each
-cluster stays.
+Paragraphs are compared by their sets of five-word shingles.  Two sets of the
+asked similarity share one of their first shingles in the order of the hashes,
+so paragraphs meet under those.  Each is compared with one paragraph of each of
+its keys; where a key still holds several clusters, these are compared exactly by
+their rarest shingles.  One paragraph of each cluster stays.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .frames import staged
+from .near_duplicates import _confirmed, _meeting, _rare_keys
 from .words import Words, _BASE, chunks, mix, words_of
 
 REACH, RUN = 6, 3
@@ -26,8 +29,6 @@ REACH, RUN = 6, 3
 SHINGLE = 5
 #: Shorter paragraphs are no passages.
 LEAST_WORDS = 8
-#: Bands of one value each: of equal paragraphs none is missed, of those three quarters alike 6 %.
-BANDS = 2
 
 
 def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -50,23 +51,36 @@ def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return mix(runs + later * np.uint64(_BASE)), text[first[long]], first[long], end[long]
 
 
-def _banded(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, keys`` of every paragraph; ``first`` is the number of words before it."""
-    salts = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+def first_shingles(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """So many of each paragraph's least shingles that no similar paragraph lacks them all, and the paragraph of each."""
+    sizes = end - first - SHINGLE + 1
+    owner = np.repeat(np.arange(len(first)), sizes)
+    values = shingles[np.arange(len(owner)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)]
+    order = np.lexsort((values, owner))
+    values = values[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+    values, owner = values[new], owner[new]
+    different = np.bincount(owner, minlength=len(first))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(different) - different, different)
+    met = place <= (different - -(-different * percent // 100))[owner]
+    return values[met], owner[met]
+
+
+def _keyed(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, first, key`` for the first shingles of every paragraph; ``first`` is the number of words before it."""
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             for part in chunks(batch):
                 words = words_of(part.column("text"))
                 shingles, text, first, end = paragraphs(words)
-                inner = np.stack([first, end - SHINGLE + 1], axis=1).ravel()
-                values = [np.minimum.reduceat(np.append(mix(shingles ^ s), s), inner)[::2] if len(first) else first.astype(np.uint64) for s in salts]
-                keys = pa.FixedSizeListArray.from_arrays(pa.array(np.stack(values, axis=1).ravel().view(np.int64)), BANDS)
+                keys, owner = first_shingles(shingles, first, end, percent)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(text)), pa.array((first - words.bounds[text]).astype(np.int32)),
-                     keys.cast(pa.list_(pa.int64()))], ["doc_id", "first", "keys"])
+                    [part.column("doc_id").take(pa.array(text[owner])), pa.array((first - words.bounds[text])[owner].astype(np.int32)),
+                     pa.array(keys.view(np.int64))], ["doc_id", "first", "key"])
 
-    return docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {dict(docs.dtypes)['doc_id']}, first int, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {dict(docs.dtypes)['doc_id']}, first int, key long")
 
 
 def _shingles_of(docs: DataFrame) -> DataFrame:
@@ -87,6 +101,17 @@ def _shingles_of(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(batches, f"doc_id {dict(docs.dtypes)['doc_id']}, first int, n_words int, shingles array<long>")
 
 
+def _missing_links(keys: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the classes ``b`` of keys that hold several components."""
+    labelled = keys.join(linked.withColumnRenamed("node", "b"), "b", "left").select("key", "b", F.coalesce("component", "b").alias("label"))
+    open_keys = labelled.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x != y").select("key")
+    unsure = labelled.join(open_keys, "key", "left_semi").select(F.col("b").alias("doc_id"), "label").distinct()
+    sets = staged(sets.join(unsure, "doc_id"), "unsure-passages")
+    rare = staged(_rare_keys(sets, percent).join(sets.select("doc_id", "label"), "doc_id"), "rare-passage-shingles")
+    mixed = rare.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x != y").select("key")
+    return staged(_confirmed(_meeting(rare.join(mixed, "key", "left_semi"), percent), sets, percent), "more-passage-links")
+
+
 def repeated_passages(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Every paragraph that another document has too: ``doc_id, first, n_words, cluster, removed``.
 
@@ -98,9 +123,9 @@ def repeated_passages(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     node = F.xxhash64("doc_id", "first")
-    keyed = staged(_banded(docs), "paragraphs").select("doc_id", "first", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min(node).alias("head"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    met = staged(keyed.join(shared.select("key", "head"), "key").select("doc_id", "first", "head"), "met-paragraphs")
+    keyed = staged(_keyed(docs, percent), "paragraphs")
+    shared = keyed.groupBy("key").agg(F.min(node).alias("head"), F.max(node).alias("last")).filter("head < last")
+    met = staged(keyed.join(shared.select("key", "head"), "key").select("doc_id", "first", "key", "head"), "met-paragraphs")
     wanted = met.groupBy("doc_id").agg(F.collect_set("first").alias("wanted"))
     sets = _shingles_of(docs.join(wanted, "doc_id")).withColumns({"node": node, "same": F.xxhash64("shingles")})
     sets = staged(sets, "paragraph-sets")
@@ -108,12 +133,13 @@ def repeated_passages(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = staged(sets.drop("shingles").dropDuplicates(["node"]), "paragraph-classes")
     classes = staged(sets.groupBy("same").agg(F.any_value("shingles").alias("shingles")), "class-sets")
     class_of = members.select("node", "same")
-    pairs = met.select(node.alias("node"), "head").join(class_of, "node").select(F.col("same").alias("b"), F.col("head").alias("node")).distinct()
-    pairs = staged(pairs.join(class_of, "node").select(F.col("same").alias("a"), "b").filter("a != b").distinct(), "class-pairs")
-    side = lambda end: classes.select(F.col("same").alias(end), F.col("shingles").alias(f"s{end}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    both = both.select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("common"), (F.size("sa") + F.size("sb")).alias("total"))
-    linked = components(both.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b"))
+    keys = met.select(node.alias("node"), "key", "head").join(class_of, "node").select("key", "head", F.col("same").alias("b")).distinct()
+    keys = staged(keys, "class-keys")
+    pairs = keys.select(F.col("head").alias("node"), "b").distinct().join(class_of, "node")
+    pairs = staged(pairs.select(F.col("same").alias("a"), "b").filter("a != b").distinct(), "class-pairs")
+    sets = classes.select(F.col("same").alias("doc_id"), "shingles")
+    linked = components(staged(_confirmed(pairs, sets, percent), "passage-links"))
+    linked = components(linked.select("node", "component").union(_missing_links(keys.select("key", "b"), linked, sets, percent)))
 
     place = F.struct("doc_id", "first")
     named = members.groupBy("same").agg(F.min(place).alias("kept"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))

@@ -50,6 +50,43 @@ def test_paragraphs_do_not_depend_on_the_batch():
     assert cuts(texts) == alone and cuts(texts[::-1]) == alone[::-1]
 
 
+def linked_paragraphs(texts):
+    """Clusters of all pairs of paragraphs that are three quarters alike, where they reach two texts."""
+    sets = {}
+    for t, (x, found) in enumerate(zip(texts, cuts(texts))):
+        words = x.lower().split()
+        sets |= {(t, a): {tuple(words[i:i + 5]) for i in range(a, b - 4)} for a, b in found}
+    label = {p: p for p in sets}
+
+    def top(p):
+        while label[p] != p:
+            p = label[p]
+        return p
+
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                x, y = sorted((top(a), top(b)))
+                label[y] = x
+    groups = {}
+    for p in sets:
+        groups.setdefault(top(p), set()).add(p)
+    return {frozenset(g) for g in groups.values() if len({t for t, _ in g}) > 1}
+
+
+def test_edited_passages_match_all_pairs(spark):
+    rng = random.Random(12)
+    texts = []
+    for _ in range(5):
+        base = text(rng, 150).split()
+        for _ in range(40):  # variants that are often alike only by way of another
+            texts.append(" ".join(w + "x" if rng.random() < 0.03 else w for w in base))
+    groups = {}
+    for r in repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        groups.setdefault(r.cluster, set()).add((r.doc_id, r["first"]))
+    assert {frozenset(g) for g in groups.values()} == linked_paragraphs(texts)
+
+
 def test_passages_inside_other_text_are_found(spark):
     rng = random.Random(10)
     passages = [text(rng, 70) for _ in range(6)]
