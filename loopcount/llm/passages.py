@@ -27,8 +27,8 @@ from .words import Words, _BASE, chunks, mix, words_of
 REACH, RUN = 6, 3
 #: Words of a shingle; paragraphs are compared by their sets of these.
 SHINGLE = 5
-#: Shorter paragraphs are no passages.
-LEAST_WORDS = 8
+#: Cuts lie at least so many words apart; only the first and last paragraph of a text can be shorter, and then are no passages.
+LEAST_WORDS = REACH + 1
 
 
 def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

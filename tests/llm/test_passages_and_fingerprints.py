@@ -50,6 +50,14 @@ def test_paragraphs_do_not_depend_on_the_batch():
     assert cuts(texts) == alone and cuts(texts[::-1]) == alone[::-1]
 
 
+def test_paragraphs_leave_out_words_at_the_ends_only():
+    rng = random.Random(13)
+    texts = [text(rng, 300) for _ in range(40)]
+    for found in cuts(texts):
+        assert found[0][0] < 7 and found[-1][1] > 293
+        assert [b for _, b in found[:-1]] == [a for a, _ in found[1:]]
+
+
 def linked_paragraphs(texts):
     """Clusters of all pairs of paragraphs that are three quarters alike, where they reach two texts."""
     sets = {}
