@@ -28,6 +28,14 @@ def test_fingerprints_follow_shared_parts():
         assert likeness(x, x) == 1 and likeness(x, half) > 0.2 and likeness(x, moved) > 0.4 and likeness(x, y) < 0.05
 
 
+def test_half_of_a_short_text_is_recognised():
+    rng = random.Random(14)
+    for n in range(4, 60):
+        a, b = text(rng, n), text(rng, n)
+        x, half, y = anchors(pa.array([a, a[: len(a) // 2] + b[: len(a) // 2], b]))
+        assert likeness(x, half) > 0.1 > likeness(x, y)
+
+
 def test_fingerprint_columns(spark):
     rows = spark.createDataFrame([("abc", "abc"), (None, ""), ("x", None)], "a string, b string")
     got = rows.select(fingerprint_likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("x")).collect()
