@@ -68,35 +68,57 @@ def test_url_rules_match_a_direct_search(spark):
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in got.collect()} == {i: judge(u) for i, u in enumerate(urls)}
 
 
-def test_sources_reach_their_targets(spark):
-    rng = random.Random(2)
-    sizes = {"a": 60, "b": 300, "c": 30, None: 100, "empty": 0}
-    rows = [(i, "w " * (rng.randint(1, 9) if s != "empty" else 0), s, 7) for s, n in sizes.items() for i in range(n or 3)]
-    rows += [(1, None, "b", 1), rows[0]]
-    docs = spark.createDataFrame(rows, DOCS)
-    weights = {"a": 3, "b": 1, "c": 2, "empty": 3, None: 1}
-    total = defaultdict(int)
-    for _, text, source, _ in rows:
-        total[source] += len((text or "").split())
-    # share the budget by weight again and again, holding what has reached twice its size
+def direct_targets(total, weights, share=1.5, repeats=2):
+    """Share the budget by weight again and again, holding what has reached its most."""
     target, open_ = {}, dict(weights)
-    while True:
-        left = 1.5 * sum(total.values()) - sum(target.values())
-        level = left / sum(open_.values())
-        over = [s for s in open_ if 2 * total[s] < level * open_[s]]
+    while open_:
+        level = (share * sum(total.values()) - sum(target.values())) / sum(open_.values())
+        over = [s for s in open_ if repeats * total[s] < level * open_[s]]
         if not over:
-            break
+            return target | {s: level * w for s, w in open_.items()}
         for s in over:
-            target[s] = 2 * total[s]
+            target[s] = repeats * total[s]
             del open_[s]
-    target |= {s: level * w for s, w in open_.items()}
+    return target
+
+
+def check_mix(rows, docs):
+    total = defaultdict(int)
+    for _, text, source, _ in rows:
+        total[source] += len((text or "").split())
+    names = sorted(total, key=lambda s: (s is None, s))
+    target = direct_targets(total, {s: [3, 1, 2][i % 3] for i, s in enumerate(names)})
     got = mixing.mix_sources(docs, [3.0, 1.0, 2.0]).collect()
     assert len(got) == len(rows)
     taken = defaultdict(int)
     for r in got:
         assert r.taken <= 2 * r.size and abs(r.target - target[r.source]) < 1e-6 and r.source_size == total[r.source]
         taken[r.source] += r.taken
-    assert all(abs(taken[s] - target[s]) <= 5 for s in sizes)
+    longest = max(len((r[1] or "").split()) for r in rows)
+    assert all(abs(taken[s] - target[s]) <= longest / 2 for s in total)
     copies = mixing.mixed_documents(docs, [3.0, 1.0, 2.0]).collect()
     assert len(copies) == sum(r.copies for r in got)
     assert [r.taken for r in mixing.mix_sources(docs, [3.0, 1.0, 2.0]).collect()] == [r.taken for r in got]
+    return taken
+
+
+def test_sources_reach_their_targets(spark):
+    rng = random.Random(2)
+    for sizes in [{"a": 60, "b": 300, "c": 30, None: 100, "empty": 0}, {"a": 50, "b": 50, "c": 50}, {"a": 40}, {"a": 300, "b": 20, "c": 300, "d": 100}]:
+        rows = [(i, "w " * (rng.randint(1, 9) if s != "empty" else 0), s, 7) for s, n in sizes.items() for i in range(n or 3)]
+        rows += [(1, None, "b", 1), rows[0]]
+        check_mix(rows, spark.createDataFrame(rows, DOCS))
+
+
+def test_equal_sources_share_equally(spark):
+    rows = [(i, "w " * 10, s, 1) for s in "ab" for i in range(10)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = mixing.mix_sources(docs, [1.0], share=1.0).groupBy("source").sum("taken").collect()
+    assert sorted(map(tuple, got)) == [("a", 100), ("b", 100)]
+
+
+def test_mix_of_the_stored_documents(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text", "source", "n_chars")
+    word = re.compile("[^\x20\x09-\x0d]+")
+    rows = [(r.doc_id, " ".join("w" for _ in word.findall(r.text or "")), r.source, 0) for r in docs.collect()]
+    assert sum(check_mix(rows, docs).values()) > 1000
