@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import line_runs, mixing, near_duplicates, packing, passages, pseudonyms, quality_classifier, quality_rules, url_rules
+from . import line_runs, mixing, near_duplicates, packing, passages, piece_ids, pseudonyms, quality_classifier, quality_rules, url_rules
 from .frames import documents, pages
 
 #: Weights that the sources take in turn, in the order of their names.
@@ -69,3 +69,9 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document, learned from the table of labels."""
     return quality_classifier.scored(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The number and digest of every document's SentencePiece ids, and the digest of the text decoded from them."""
+    texts = piece_ids.decoded(piece_ids.encoded(documents(spark, folder)))
+    return texts.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
