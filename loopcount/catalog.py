@@ -37,7 +37,7 @@ def quarantine_bad_lines(spark: SparkSession, base: str) -> DataFrame:
     """Set the invalid lines aside in a table of their own, each with the first reason it fails."""
     path = scratch_path(spark, "quarantine")
     jobs.quarantine_lines(S.reading_lines(spark, base), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("received_at")
 
 
 def daily_site_volume(spark: SparkSession, base: str) -> DataFrame:

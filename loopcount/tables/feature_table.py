@@ -6,19 +6,38 @@ an upsert stages the batch, takes the stored rows of the dates it touches
 (partition pruning reads only those folders), keeps the stored rows whose
 id the batch does not replace, and overwrites just those date partitions
 (dynamic partition overwrite).  Every other partition is left untouched
-and stays readable throughout.  Staged data lives under the shared
-checkpoint folder and is removed by the job that made it.
+and stays readable throughout.
+
+A load that replaces everything writes its files to a folder of their own and
+then points the table there, which is one step in the catalog: readers see all
+of the old content or all of the new.  For this the catalog keeps no list of
+partitions; Spark finds them in the table's folder.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.features import FEATURE_COLUMNS, FEATURE_SCHEMA, conform
-from ..session import scratch_path
+from ..staging import discard, make_folder, staged_rows
+
+log = logging.getLogger(__name__)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def open_feature_table(spark: SparkSession, table: str) -> DataFrame | None:
@@ -28,6 +47,21 @@ def open_feature_table(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.table(table)
 
 
+def _described(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
+def _move_to(spark: SparkSession, table: str, path: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
+def _new_folder(spark: SparkSession, location: str) -> str:
+    """An unused path beside the table's present folder."""
+    stem = location.rstrip("/").split("-version-")[0]
+    return f"{stem}-version-{uuid.uuid4().hex[:12]}"
+
+
 def ensure_feature_table(spark: SparkSession, table: str, overwrite: bool = False) -> DataFrame:
     """Create the table empty with the feature schema if absent; with
     ``overwrite`` drop it first (a managed table's files go with it)."""
@@ -35,51 +69,33 @@ def ensure_feature_table(spark: SparkSession, table: str, overwrite: bool = Fals
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     if not spark.catalog.tableExists(table):
         empty = spark.createDataFrame([], FEATURE_SCHEMA)
-        empty.write.format("parquet").partitionBy("reading_date").saveAsTable(table)
+        with _setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+            empty.write.format("parquet").partitionBy("reading_date").saveAsTable(table)
+        # leave the table's default folder free, so that the name can be used again after a replacement
+        first = _described(spark, table)["Location"]
+        path = _new_folder(spark, first)
+        make_folder(spark, path)
+        _move_to(spark, table, path)
+        discard(spark, first)
     return spark.table(table)
 
 
-@dataclass
-class _Staged:
-    path: str
-    rows: int
-
-
-def _stage(df: DataFrame, spark: SparkSession, name: str) -> _Staged:
-    """Write ``df`` under the checkpoint folder, counting rows in the same
-    pass, and return the staged copy's location and row count."""
-    path = scratch_path(spark, name)
-    obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return _Staged(path, int(obs.get["rows"]))
-
-
-def _remove_staged(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created (never a caller's path)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 #: Rows that one file of a date holds at most, about.
 ROWS_PER_FILE = 5_000_000
 
 
-def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, files_per_date: int) -> None:
-    """Replace exactly the ``reading_date`` partitions present in ``rows``.
-
-    Each date gets at most ``files_per_date`` files, whatever the number of
-    tasks, and every file is sorted by site and time."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
+def _arranged(rows: DataFrame, files_per_date: int) -> DataFrame:
+    """``rows`` so dealt that each date gets at most ``files_per_date`` files,
+    whatever the number of tasks, each sorted by site and time."""
     part = F.pmod(F.xxhash64("site_no"), F.lit(files_per_date))
     ordered = rows.select(*FEATURE_COLUMNS).repartition("reading_date", part)
-    try:
-        ordered.sortWithinPartitions("reading_date", "site_no", "timestamp").write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
+    return ordered.sortWithinPartitions("reading_date", "site_no", "timestamp")
+
+
+def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, files_per_date: int) -> None:
+    """Replace exactly the ``reading_date`` partitions present in ``rows``."""
+    with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        _arranged(rows, files_per_date).write.insertInto(table, overwrite=True)
 
 
 def _dates(df: DataFrame) -> list:
@@ -95,29 +111,47 @@ def upsert_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
     Loading the same batch twice gives the same table."""
     if not spark.catalog.tableExists(table):
         raise ValueError(f"feature table {table!r} does not exist; create it with ensure_feature_table first")
-    staged = _stage(conform(batch), spark, "feature-batch")
-    merged_path = None
-    try:
-        if staged.rows == 0:
+    with staged_rows(conform(batch), "feature-batch") as (new, loaded):
+        if loaded == 0:
             return 0
-        new = spark.read.schema(FEATURE_SCHEMA).parquet(staged.path)
         dates = _dates(new)
         stored = spark.table(table).filter(F.col("reading_date").isin(dates))
         kept = stored.join(new.select("feature_id"), "feature_id", "left_anti")
         merged = new.filter("vehicle_count IS NOT NULL").unionByName(conform(kept))
-        m = _stage(merged, spark, "feature-merge")
-        merged_path = m.path
-        files = -(-m.rows // len(dates) // ROWS_PER_FILE) or 1
-        rows = spark.read.schema(FEATURE_SCHEMA).parquet(m.path)
-        _overwrite_partitions(spark, table, rows, files)
-        for date in set(dates) - set(_dates(rows)):  # an overwrite leaves dates without any row as they were
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (reading_date = DATE '{date}')")
+        with staged_rows(merged, "feature-merge") as (rows, n):
+            _overwrite_partitions(spark, table, rows, -(-n // len(dates) // ROWS_PER_FILE) or 1)
+            nothing = spark.createDataFrame([], FEATURE_SCHEMA).drop("reading_date")
+            for date in set(dates) - set(_dates(rows)):  # an overwrite leaves dates without any row as they were
+                spark.sql(f"INSERT OVERWRITE {table} PARTITION (reading_date = DATE '{date}') SELECT * FROM {{nothing}}", nothing=nothing)
         spark.catalog.refreshTable(table)
-        return staged.rows
-    finally:
-        _remove_staged(spark, staged.path)
-        if merged_path:
-            _remove_staged(spark, merged_path)
+        log.info("%s: %d features loaded", table, loaded)
+        return loaded
+
+
+def replace_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
+    """Make ``batch`` the whole content of the table and return its number of rows.
+
+    The new content is complete before the table changes, in one step.  Until
+    then, and if anything fails, the table is as it was.  The files of the old
+    content stay for readers that have begun; their folder is logged, to be
+    removed once no reader is left."""
+    if not spark.catalog.tableExists(table):
+        raise ValueError(f"feature table {table!r} does not exist; create it with ensure_feature_table first")
+    known = _described(spark, table)
+    if known.get("Partition Provider") == "Catalog":
+        raise ValueError(f"the catalog lists the partitions of {table!r}, so they can't be replaced in one step; create it with ensure_feature_table")
+    path = _new_folder(spark, known["Location"])
+    with staged_rows(conform(batch), "feature-load") as (rows, loaded):
+        files = -(-loaded // (len(_dates(rows)) or 1) // ROWS_PER_FILE) or 1
+        try:
+            _arranged(rows, files).write.partitionBy("reading_date").parquet(path)
+            _move_to(spark, table, path)
+        except BaseException:
+            if _described(spark, table)["Location"] == known["Location"]:
+                discard(spark, path)
+            raise
+    log.info("%s: %d features loaded; the old content is left in %s", table, loaded, known["Location"])
+    return loaded
 
 
 def compact_feature_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -126,11 +160,7 @@ def compact_feature_table(spark: SparkSession, table: str, rows_per_file: int =
     so readers of other dates are never disturbed and a stopped run can
     simply be started again."""
     for date in _dates(spark.table(table)):
-        staged = _stage(spark.table(table).filter(F.col("reading_date") == F.lit(date)), spark, "feature-compact")
-        try:
-            rows = spark.read.schema(FEATURE_SCHEMA).parquet(staged.path)
-            _overwrite_partitions(spark, table, rows, max(1, -(-staged.rows // rows_per_file)))
+        with staged_rows(spark.table(table).filter(F.col("reading_date") == F.lit(date)), "feature-compact") as (rows, n):
+            _overwrite_partitions(spark, table, rows, max(1, -(-n // rows_per_file)))
             spark.catalog.refreshTable(table)
-        finally:
-            _remove_staged(spark, staged.path)
     return spark.table(table)
