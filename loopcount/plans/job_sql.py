@@ -1,8 +1,8 @@
-"""DuckDB statements for the job scenarios of ``jobs.py``."""
+"""Reference statements in DuckDB's dialect for the named jobs of ``job_catalog``."""
 
 from __future__ import annotations
 
-from loopcount.operators.reference_sql import statement
+from ..operators.reference_sql import statement
 
 _PRELUDE = statement("site_slot_volumes").rsplit("SELECT site_no, slot_start, vehicle_count FROM site_slot", 1)[0]
 
@@ -23,6 +23,9 @@ _BATCH = """
 )
 """
 
+#: The features of all lines, as the relation ``batch``.
+FEATURE_BATCH = _PRELUDE + _BATCH
+
 STORED_FEATURES = "SELECT * FROM volume_features"
 
 FEATURE_LOAD_JOB = _PRELUDE + _BATCH + """
@@ -80,13 +83,6 @@ VOLUME_SORTED_TSV_JOB = _KEYS + """
 SELECT row_number() OVER (ORDER BY k COLLATE "binary") AS position, k || chr(9) || vehicle_count AS line FROM keyed
 """
 
-RAW_FILE_LINES = """
-SELECT file_name, received_at, CAST(row_number() OVER (PARTITION BY file_name, received_at ORDER BY line_no, line_id) AS INTEGER) AS line_no, value
-FROM reading_lines
-"""
-
-RAW_FILE_LOAD_JOB = _PRELUDE + _BATCH + " SELECT * FROM batch"
-
 WITHDRAW_DELIVERIES_JOB = _PRELUDE + _BATCH + """
 , gone AS (SELECT DISTINCT site_no, reading_date FROM valid WHERE CAST(received_at AS DATE) = DATE '2024-03-20'),
 left_over AS (
@@ -103,11 +99,12 @@ LEFT JOIN left_over o ON o.site_no = l.site_no AND o.slot_start = l."timestamp"
 WHERE g.site_no IS NULL OR o.n IS NOT NULL
 """
 
-RAW_FILES = {
-    "raw_file_lines": RAW_FILE_LINES,
-    "raw_file_load_job": RAW_FILE_LOAD_JOB,
-    "withdraw_deliveries_job": WITHDRAW_DELIVERIES_JOB,
-}
+REPLACE_FEATURE_TABLE_JOB = _PRELUDE + _BATCH + """
+, strict AS (SELECT count(*) = 0 AS passed FROM judged WHERE reason IS NOT NULL)
+SELECT 1 AS after_load, v.* FROM volume_features v, strict WHERE NOT passed
+UNION ALL SELECT 1, b.* FROM batch b, strict WHERE passed
+UNION ALL SELECT 2, * FROM batch
+"""
 
 STATEMENTS = {
     "open_feature_table": STORED_FEATURES,
@@ -119,6 +116,7 @@ STATEMENTS = {
     "restart_feature_load": RESTART_FEATURE_LOAD,
     "reload_late_dates": RELOAD_LATE_DATES,
     "volume_text_job": VOLUME_TEXT_JOB,
-    "volume_overwrite_text_job": VOLUME_TEXT_JOB,
     "volume_sorted_tsv_job": VOLUME_SORTED_TSV_JOB,
+    "withdraw_deliveries_job": WITHDRAW_DELIVERIES_JOB,
+    "replace_feature_table_job": REPLACE_FEATURE_TABLE_JOB,
 }
