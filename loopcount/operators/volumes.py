@@ -45,6 +45,13 @@ def sum_valid_slots(parsed: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, "lines", F.array(*[f"_s{s}" for s in range(SLOTS)]).alias("counts"))
 
 
+def added_series(parts: DataFrame) -> DataFrame:
+    """Partial series (``site_no, reading_date, lines, counts``) added up per site and date."""
+    sums = [F.sum(F.get("counts", F.lit(s))).alias(f"_s{s}") for s in range(SLOTS)]
+    agg = parts.groupBy("site_no", "reading_date").agg(F.sum("lines").alias("lines"), *sums)
+    return agg.select("site_no", "reading_date", "lines", F.array(*[f"_s{s}" for s in range(SLOTS)]).alias("counts"))
+
+
 def site_day_series(lines: DataFrame) -> DataFrame:
     """One row per site and date with a valid line: ``lines`` and the 96
     quarter-hour totals ``counts``."""

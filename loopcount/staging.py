@@ -41,6 +41,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     store.mkdirs(at)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if it doesn't exist."""
+    at, store = _at(spark, path)
+    return [f.getPath().getName() for f in store.listStatus(at) if f.isDirectory()] if store.exists(at) else []
+
+
+def rename_folder(spark: SparkSession, path: str, new: str) -> None:
+    """Give a folder that the caller made another path, in one step where the store can."""
+    at, store = _at(spark, path)
+    if not store.rename(at, _at(spark, new)[0]):
+        raise OSError(f"{path} can't be renamed to {new}")
+
+
 def discard(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made in this run (never one that it was given)."""
     at, store = _at(spark, path)

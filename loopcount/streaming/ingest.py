@@ -6,12 +6,13 @@ per micro-batch.  Results are written per micro-batch into a folder named
 after the batch id, replacing that folder if the batch is retried, so a
 restart from the checkpoint never counts a line twice and never loses one.
 
-* ``start_slot_totals``: per-batch partial sums per site-day (no state in
-  the engine; readers add the partial sums), invalid lines quarantined per
-  batch; optional de-duplication of line texts keeps the seen texts in the
-  checkpointed state store.
+* ``start_slot_totals``: partial sums per site-day, merged by level (no state
+  in the engine; readers add up the few runs that are left), invalid lines
+  quarantined per batch; optional de-duplication of line texts keeps the seen
+  texts in the checkpointed state store.
 * ``start_hourly_watermark``: a watermark three days behind the newest
-  reading date of earlier deliveries; older lines are dropped and counted.
+  reading date of earlier deliveries, however many of them a batch takes;
+  older lines are dropped and counted.
 * ``start_fault_alerts``: an exactly-once file sink of alerts.
 * ``start_feature_ingest``: running site-day totals in the state store,
   upserted into the feature table after every batch.
@@ -19,13 +20,16 @@ restart from the checkpoint never counts a line twice and never loses one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.cells import SLOTS
 from ..operators import features, parsing, quality, volumes
+from ..plans.tally import tallied
+from ..staging import staged_rows
 from ..tables import feature_table
+from .runs import BatchRuns
 
 LINE_SCHEMA = T.StructType(
     [
@@ -58,18 +62,6 @@ def read_deliveries(spark: SparkSession, landing: str, files_per_trigger: int =
     )
 
 
-def _batch_writer(path: str, build):
-    """foreachBatch function writing ``build(batch)`` to ``path/batch=<id>``,
-    overwriting that folder on a retry of the same batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = build(batch)
-        if out is not None:
-            out.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
-
-    return write
-
-
 def _run(query, available_now: bool):
     if available_now:
         query.awaitTermination()
@@ -84,9 +76,9 @@ def start_slot_totals(
     dedup_texts: bool = False,
     available_now: bool = True,
 ):
-    """Start the streaming totals.  Each micro-batch writes its site-day
-    partial sums to ``totals_path`` and its invalid lines to
-    ``quarantine_path``; ``read_slot_totals`` adds the partial sums up.
+    """Start the streaming totals.  Each micro-batch parses its lines once and
+    writes its site-day partial sums to ``totals_path`` and its invalid lines
+    to ``quarantine_path``; ``read_slot_totals`` adds the partial sums up.
     With ``dedup_texts`` each distinct line text counts once, whichever
     delivery brings it first (use the RocksDB state store provider for
     large histories)."""
@@ -98,16 +90,13 @@ def start_slot_totals(
     else:
         src = lines
 
+    totals = _series_runs(lines.sparkSession, totals_path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsing.parse_lines(batch)
-        if quarantine_path:
-            parsed.filter(F.col("status") == parsing.INVALID).select(
-                "line_id", "file_name", "line_no", "value", "reason", "bad_field"
-            ).write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id:012d}")
-        valid = parsed.filter(F.col("status") == parsing.VALID)
-        volumes.sum_slots(valid, ["site_no", "reading_date"]).write.mode("overwrite").parquet(
-            f"{totals_path}/batch={batch_id:012d}"
-        )
+        with tallied(batch) as tally:
+            if quarantine_path:
+                tally.invalid.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id:012d}")
+            totals.write(tally.series, batch_id)
 
     w = src.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -115,20 +104,19 @@ def start_slot_totals(
 
 
 def read_slot_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Current totals per site and quarter hour: the per-batch partial sums
-    added up (a partial aggregation, then 96 rows per site-day)."""
+    """Current totals per site and quarter hour."""
     return volumes.explode_slots(read_slot_totals_series(spark, totals_path), ["site_no"])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+MARK_SCHEMA = T.StructType([T.StructField("newest", T.DateType()), T.StructField("dropped", T.LongType())])
 
 
-MARK_SCHEMA = T.StructType(
-    [T.StructField("newest", T.DateType()), T.StructField("dropped", T.LongType()), T.StructField("batch", T.LongType())]
-)
+def _series_runs(spark: SparkSession, path: str) -> BatchRuns:
+    return BatchRuns(spark, path, SERIES_SCHEMA, volumes.added_series)
+
+
+def _mark_runs(spark: SparkSession, path: str) -> BatchRuns:
+    return BatchRuns(spark, path, MARK_SCHEMA, lambda marks: marks.agg(F.max("newest").alias("newest"), F.sum("dropped").alias("dropped")))
 
 
 def start_hourly_watermark(
@@ -139,51 +127,35 @@ def start_hourly_watermark(
     available_now: bool = True,
 ):
     """Hourly totals per site that refuse lines more than ``delay_days``
-    behind the newest reading date seen in earlier batches.
-
-    Each batch (one delivery per trigger) records its newest reading date
-    and its count of dropped lines under ``out_path/marks``; the next
-    batches take the maximum of the marks of all earlier batches, minus the
-    delay, as their watermark and drop valid lines dated before it.  Kept
-    lines' site-day partial sums go to ``out_path/totals``.  Both are
-    written in a folder per batch id, so a retried batch rewrites exactly
-    its own output.  (Spark's built-in watermark filters late rows with the
-    watermark of the batch before the previous one, a batch later than this
-    rule requires.)"""
+    behind the newest reading date seen in earlier deliveries.
+
+    Deliveries are told apart by ``received_at``; a batch may take many, but
+    each must come whole in one batch.  A batch's lines are parsed once, into
+    sums per delivery, site and day.  A running maximum over the deliveries in
+    order, from the newest date of all earlier batches on, says which of the
+    sums are too late.  The others go to ``out_path/totals``; the newest date and
+    the number of dropped lines to ``out_path/marks``.  Both are written per
+    batch, so a retried batch rewrites exactly its own output.  (Spark's
+    built-in watermark filters late rows with the watermark of the batch before
+    the previous one, later than this rule requires.)"""
     spark = lines.sparkSession
-    marks = f"{out_path}/marks"
-    # newest reading date per finished batch, reloaded from the marks folder
-    # whenever the query (re)starts, so a restart sees exactly what was
-    # committed; a retried batch ignores its own earlier mark
-    newest: dict[int, object] = {}
-    if _exists(spark, marks):
-        for r in spark.read.schema(MARK_SCHEMA).parquet(marks).collect():
-            newest[int(r["batch"])] = r["newest"]
+    totals, marks = _series_runs(spark, f"{out_path}/totals"), _mark_runs(spark, f"{out_path}/marks")
+    reached: list = []  # the newest date of all batches so far, read from the marks when the query (re)starts
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        import datetime as _dt
-
-        earlier = [d for b, d in newest.items() if b < batch_id and d is not None]
-        valid = parsing.valid_lines(batch)
-        if earlier:
-            watermark = max(earlier) - _dt.timedelta(days=delay_days)
-            late = F.col("reading_date") < F.lit(watermark)
-        else:
-            late = F.lit(False)
-        flagged = valid.withColumn("_late", late)
-        # two small jobs per batch: the kept lines' site-day sums, then one
-        # summary row with the batch's newest date and its late-line count
-        kept = flagged.filter(~F.col("_late"))
-        volumes.sum_slots(kept, ["site_no", "reading_date"]).write.mode("overwrite").parquet(
-            f"{out_path}/totals/batch={batch_id:012d}"
-        )
-        summary = flagged.agg(
-            F.max("reading_date").alias("newest"), F.count(F.when(F.col("_late"), 1)).alias("dropped")
-        ).first()
-        spark.createDataFrame(
-            [(summary["newest"], int(summary["dropped"]))], "newest date, dropped bigint"
-        ).coalesce(1).write.mode("overwrite").parquet(f"{marks}/batch={batch_id:012d}")
-        newest[batch_id] = summary["newest"]
+        if not reached:
+            reached.append(marks.read(before=batch_id).agg(F.max("newest")).first()[0])
+        sums = volumes.sum_slots(parsing.valid_lines(batch), ["received_at", "site_no", "reading_date"])
+        with staged_rows(sums, "delivery-sums") as (sums, _):
+            earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+            newest = F.greatest(F.max("newest").over(earlier), F.lit(reached[0]).cast("date"))
+            deliveries = sums.groupBy("received_at").agg(F.max("reading_date").alias("newest"))  # a batch takes few
+            judged = sums.join(deliveries.select("received_at", F.date_sub(newest, delay_days).alias("watermark")), "received_at")
+            late = F.coalesce(F.col("reading_date") < F.col("watermark"), F.lit(False))
+            totals.write(volumes.added_series(judged.filter(~late)), batch_id)
+            mark = judged.agg(F.max("reading_date").alias("newest"), F.coalesce(F.sum(F.when(late, F.col("lines"))), F.lit(0)).alias("dropped"))
+            marks.write(mark, batch_id)
+            reached[0] = marks.read().agg(F.max("newest")).first()[0]
 
     w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -192,8 +164,7 @@ def start_hourly_watermark(
 
 def dropped_lines(spark: SparkSession, out_path: str) -> int:
     """Lines refused as too late so far."""
-    marks = spark.read.schema(MARK_SCHEMA).parquet(f"{out_path}/marks")
-    return int(marks.agg(F.sum("dropped")).first()[0] or 0)
+    return int(_mark_runs(spark, f"{out_path}/marks").read().agg(F.sum("dropped")).first()[0] or 0)
 
 
 def read_watermarked_hourly(spark: SparkSession, out_path: str) -> DataFrame:
@@ -209,9 +180,8 @@ def read_watermarked_hourly(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def read_slot_totals_series(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Per-batch partial sums added up per site-day."""
-    parts = spark.read.schema(SERIES_SCHEMA).parquet(totals_path)
-    return volumes.sum_slots(parts.select("site_no", "reading_date", "counts"), ["site_no", "reading_date"])
+    """The partial sums of all batches added up per site-day."""
+    return volumes.added_series(_series_runs(spark, totals_path).read())
 
 
 ALERT_COLUMNS = ["line_id", "file_name", "received_at", "site_no", "reading_date", "detector", "longest_gap", "gap_start"]
