@@ -24,6 +24,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.places import place_key
 from ..operators.features import FEATURE_COLUMNS, FEATURE_SCHEMA, conform
 from ..staging import discard, make_folder, staged_rows
 
@@ -84,18 +85,20 @@ def ensure_feature_table(spark: SparkSession, table: str, overwrite: bool = Fals
 ROWS_PER_FILE = 5_000_000
 
 
-def _arranged(rows: DataFrame, files_per_date: int) -> DataFrame:
-    """``rows`` so dealt that each date gets at most ``files_per_date`` files,
-    whatever the number of tasks, each sorted by site and time."""
-    part = F.pmod(F.xxhash64("site_no"), F.lit(files_per_date))
-    ordered = rows.select(*FEATURE_COLUMNS).repartition("reading_date", part)
-    return ordered.sortWithinPartitions("reading_date", "site_no", "timestamp")
+def _arranged(rows: DataFrame, files: int) -> DataFrame:
+    """``rows`` by date, and within a date by place, site and time, in about ``files`` files.
 
+    A date's files cover areas that hardly overlap, so a search on the map skips
+    most of them, and most parts of the others."""
+    place = place_key(F.col("location.lon"), F.col("location.lat"))
+    rows = rows.select(*FEATURE_COLUMNS)
+    return rows.repartitionByRange(files, "reading_date", place, "site_no").sortWithinPartitions("reading_date", place, "site_no", "timestamp")
 
-def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, files_per_date: int) -> None:
+
+def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, files: int) -> None:
     """Replace exactly the ``reading_date`` partitions present in ``rows``."""
     with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        _arranged(rows, files_per_date).write.insertInto(table, overwrite=True)
+        _arranged(rows, files).write.insertInto(table, overwrite=True)
 
 
 def _dates(df: DataFrame) -> list:
@@ -119,7 +122,7 @@ def upsert_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
         kept = stored.join(new.select("feature_id"), "feature_id", "left_anti")
         merged = new.filter("vehicle_count IS NOT NULL").unionByName(conform(kept))
         with staged_rows(merged, "feature-merge") as (rows, n):
-            _overwrite_partitions(spark, table, rows, -(-n // len(dates) // ROWS_PER_FILE) or 1)
+            _overwrite_partitions(spark, table, rows, max(len(dates), -(-n // ROWS_PER_FILE)))
             nothing = spark.createDataFrame([], FEATURE_SCHEMA).drop("reading_date")
             for date in set(dates) - set(_dates(rows)):  # an overwrite leaves dates without any row as they were
                 spark.sql(f"INSERT OVERWRITE {table} PARTITION (reading_date = DATE '{date}') SELECT * FROM {{nothing}}", nothing=nothing)
@@ -128,7 +131,7 @@ def upsert_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
         return loaded
 
 
-def replace_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
+def replace_features(spark: SparkSession, batch: DataFrame, table: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Make ``batch`` the whole content of the table and return its number of rows.
 
     The new content is complete before the table changes, in one step.  Until
@@ -142,7 +145,7 @@ def replace_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
         raise ValueError(f"the catalog lists the partitions of {table!r}, so they can't be replaced in one step; create it with ensure_feature_table")
     path = _new_folder(spark, known["Location"])
     with staged_rows(conform(batch), "feature-load") as (rows, loaded):
-        files = -(-loaded // (len(_dates(rows)) or 1) // ROWS_PER_FILE) or 1
+        files = max(len(_dates(rows)), -(-loaded // rows_per_file), 1)
         try:
             _arranged(rows, files).write.partitionBy("reading_date").parquet(path)
             _move_to(spark, table, path)
@@ -155,8 +158,8 @@ def replace_features(spark: SparkSession, batch: DataFrame, table: str) -> int:
 
 
 def compact_feature_table(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite the table date by date into fewer files sorted by site and
-    time.  Content and partitioning are unchanged; each date is one commit,
+    """Rewrite the table date by date into fewer files sorted by place, site
+    and time.  Content and partitioning are unchanged; each date is one commit,
     so readers of other dates are never disturbed and a stopped run can
     simply be started again."""
     for date in _dates(spark.table(table)):
