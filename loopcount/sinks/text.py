@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ..sources.tables import numbered_lines
+
 
 def write_lines(lines: DataFrame, path: str, mode: str) -> int:
     """Write ``lines`` (one text column) in a save mode and return their number."""
@@ -67,24 +69,11 @@ def read_lines(spark, path: str) -> DataFrame:
 
 def read_lines_in_order(spark, path: str) -> DataFrame:
     """Lines with their 1-based position when the part files are read in
-    name order and each file from its start.  Positions come from per-file
-    line numbers and per-file offsets, so no single task holds the
-    folder."""
-    from pyspark.sql import Window
-
+    name order and each file from its start."""
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("f"),
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("line_id"),
         F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("_b"),
-        F.monotonically_increasing_id().alias("_i"),
-    )
-    # a large file may be read by several tasks: order by the byte offset of
-    # each split, then by position inside the split
-    w = Window.partitionBy("f").orderBy("_b", "_i")
-    numbered = raw.select("f", "line", F.row_number().over(w).alias("n"))
-    sizes = numbered.groupBy("f").agg(F.max("n").alias("size"))
-    offsets = sizes.select(
-        "f", (F.sum("size").over(Window.orderBy("f").rowsBetween(Window.unboundedPreceding, -1))).alias("off")
     )
-    j = numbered.join(offsets, "f")
-    return j.select((F.coalesce("off", F.lit(0)) + F.col("n")).cast("bigint").alias("position"), "line")
+    return numbered_lines(raw, [], ["_file", "_start"]).select(F.col("place").alias("position"), "line")

@@ -5,7 +5,8 @@ Raw count files can also be scanned directly as text: the reader splits
 them by size, so a large delivery is read by many tasks without any
 shuffle; ``partitions`` asks for an explicit split count (a round-robin
 repartition of the raw lines) only when the caller wants it, e.g. to
-spread a single huge unsplittable file.
+spread a single huge unsplittable file.  For stored lines the session setting
+``loopcount.partitions`` asks for one in every query.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
 def reading_lines(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
     """Stored raw lines: ``line_id, file_name, line_no, received_at, value``."""
+    partitions = partitions or int(spark.conf.get("loopcount.partitions", "0"))
     return spread(read_table(spark, base, "reading_lines"), partitions)
 
 
@@ -89,15 +91,34 @@ def scan_readings(spark: SparkSession, path: str, partitions: int | None = None)
         F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("line_id"),
     )
-    # ids run on inside a split; what turns them into places is one small row per split of a file
-    splits = lines.groupBy("_file", "_start").agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
-    before = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_start")) - F.col("_lines")
-    splits = splits.select("_file", "_start", (before - F.col("_first") + 1).alias("_shift"))
-    placed = lines.join(F.broadcast(splits), ["_file", "_start"], "left")
-    placed = placed.select("line_id", "file_name", (F.col("line_id") + F.col("_shift")).cast("int").alias("line_no"), "received_at", "value")
+    placed = numbered_lines(lines, ["_file"], ["_start"])
+    placed = placed.select("line_id", "file_name", F.col("place").cast("int").alias("line_no"), "received_at", "value")
     return spread(placed, partitions)
 
 
+#: Splits of files whose places (32 bytes each) are sent to every executor; more are joined by shuffling.
+MOST_SENT = 4_000_000
+
+
+def numbered_lines(lines: DataFrame, files: list[str], splits: list[str]) -> DataFrame:
+    """``lines`` read from text, with their ``place`` from 1 within ``files``, whose parts are in the order of ``splits``.
+
+    ``lines`` needs ``line_id`` by ``monotonically_increasing_id``.  Ids run on
+    inside a split; what turns them into places is one small row per split, so
+    no task numbers a whole file.  Lines whose files have no order among them
+    (an empty ``files``) are numbered through.
+    """
+    found = lines.groupBy(*files, *splits).agg(F.min("line_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy(*files).orderBy(*splits)) - F.col("_lines")
+    found = found.select(*files, *splits, (before - F.col("_first") + 1).alias("_shift"))
+    size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    longest = int(lines.sparkSession.conf.get("spark.sql.files.maxPartitionBytes").removesuffix("b"))
+    if len(lines.inputFiles()) + size // longest <= MOST_SENT:
+        found = F.broadcast(found)
+    placed = lines.join(found, [*files, *splits], "left")
+    return placed.withColumn("place", F.col("line_id") + F.col("_shift")).drop("_shift")
+
+
 def scan_site_layouts(spark: SparkSession, path: str) -> DataFrame:
     """Headerless, fully quoted five-column lane-layout CSV files (site,
     approach, lane number, movement, road link)."""

@@ -52,6 +52,25 @@ def test_sorted_tsv_order(spark, readings, tmp_path):
     assert got.index("100-2009-06-26-10-1") < got.index("100-2009-06-26-2-1")
 
 
+def test_order_is_kept_over_split_files(spark, tmp_path, monkeypatch):
+    texts = [f"{k:05d} " + "x" * (k % 90) for k in range(3000)]
+    out = tmp_path / "parts"
+    out.mkdir()
+    for part in range(3):
+        (out / f"part-{part}.txt").write_text("\n".join(texts[1000 * part:1000 * part + 1000]) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "9000")
+    try:
+        for most in (0, 1000):  # joined by shuffling, and sent to all
+            monkeypatch.setattr("loopcount.sources.tables.MOST_SENT", most)
+            lines = text.read_lines_in_order(spark, str(out))
+            assert lines.rdd.getNumPartitions() > 3
+            assert sorted(map(tuple, lines.collect())) == list(enumerate(texts, 1))
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_overwrite_replaces_and_bad_scheme_raises(spark, readings, tmp_path):
     out = str(tmp_path / "ow")
     run_volume_job(spark, readings, output_path=out)
