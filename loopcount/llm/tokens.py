@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import unicodedata
 from functools import cache
 from itertools import chain
@@ -23,6 +24,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: White space of the pattern.
 _SPACES = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+#: The vocabulary's special token, which is one piece wherever its text stands, and its id.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 #: Pieces remembered at most; the memory starts anew beyond that.
 REMEMBERED = 300_000
 
@@ -82,7 +85,12 @@ class Tokens:
         ends = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
         if len(points) == 0:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts = piece_starts(points, ends[:-1])
+        special = np.array([m.start() for m in re.finditer(re.escape(SPECIAL), text)], np.int64)
+        special = special[np.searchsorted(ends, special, side="right") == np.searchsorted(ends, special + len(SPECIAL) - 1, side="right")]
+        starts = piece_starts(points, np.concatenate([ends[:-1], special, special + len(SPECIAL)]))
+        if len(special):
+            inside = special[:, None] + np.arange(1, len(SPECIAL))
+            starts = np.setdiff1d(starts, inside.ravel(), assume_unique=True)
         hashes = np.add.reduceat(self._values[points] * _powers(_BASE, len(points)), starts)
         hashes = hashes * _powers(pow(_BASE, -1, 1 << 64), len(points))[starts]
         distinct, where, which = np.unique(hashes, return_index=True, return_inverse=True)
@@ -91,7 +99,8 @@ class Tokens:
         stops = np.append(starts[1:], len(points))
         found = list(map(self._known.get, distinct.tolist()))
         for k in [k for k, ids in enumerate(found) if ids is None]:
-            found[k] = self._known[int(distinct[k])] = self._encode(text[starts[where[k]] : stops[where[k]]])
+            piece = text[starts[where[k]] : stops[where[k]]]
+            found[k] = self._known[int(distinct[k])] = [SPECIAL_ID] if piece == SPECIAL else self._encode(piece)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         each = sizes[which]

@@ -16,15 +16,13 @@ from loopcount.llm.tokens import tokens
 
 
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def odd_texts(n):
     rng = random.Random(6)
     parts = ["don't", "'s", "'S", "'re", "'ll", "'l", "''", "'", "x", "Ab", "é", "日本", "12", "½", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "　", ".", "...",
-             "#", "😀", "é", "<|endoftext|>", "'tis", " 'd", "\x85", "​"]
+             "#", "😀", "é", "<|endoftext|>", "<|endof", "text|>", "'tis", " 'd", "\x85", "​"]
     return ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(n)]
 
 
