@@ -38,9 +38,8 @@ def line_key(line: Column) -> Column:
 
 
 def line_keys(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the distinct keys of each row's lines (``keys``)."""
-    keys = F.array_distinct(F.array_compact(F.transform(lines_of(F.col("text")), line_key)))
-    return docs.select("doc_id", keys.alias("keys"))
+    """``doc_id``, a digest of the ``text``, and the key of each of its lines in order (``keys``)."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.transform(lines_of(F.col("text")), line_key).alias("keys"))
 
 
 class LineRuns:
@@ -66,7 +65,8 @@ class LineRuns:
 
     def add(self, keys: DataFrame) -> None:
         """Add one batch of documents, given by ``line_keys``, as a new run."""
-        counts = keys.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n_docs"))
+        each = keys.select(F.explode(F.array_distinct(F.array_compact("keys"))).alias("key"))
+        counts = each.groupBy("key").agg(F.count("*").alias("n_docs"))
         self._write(counts, 0)
         level = 0
         while len(full := [r for r in self.runs if r[0] == level]) >= self.fanout:
@@ -74,11 +74,11 @@ class LineRuns:
             self.runs = [r for r in self.runs if r not in full]
             level += 1
 
-    def shared_keys(self, keys: DataFrame, min_docs: int) -> DataFrame:
-        """``doc_id`` and those of its keys that at least ``min_docs`` documents of all runs hold."""
+    def shared_places(self, keys: DataFrame, min_docs: int) -> DataFrame:
+        """``doc_id, text_key`` and the places (from 0) of its lines that at least ``min_docs`` documents of all runs hold."""
         known = self._read(self.runs).filter(F.col("n_docs") >= min_docs).select("key")
-        held = keys.select("doc_id", F.explode("keys").alias("key")).join(known, "key", "left_semi")
-        return held.groupBy("doc_id").agg(F.collect_set("key").alias("shared"))
+        lines = keys.select("doc_id", "text_key", F.posexplode("keys").alias("place", "key"))
+        return lines.join(known, "key", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
 
     def clean(self, docs: DataFrame, keys: DataFrame, min_docs: int) -> DataFrame:
         """``docs`` without the lines that at least ``min_docs`` documents hold.
@@ -86,16 +86,16 @@ class LineRuns:
         ``text`` is replaced by the kept lines; ``n_lines`` (before) and
         ``n_dropped`` are added, in place of columns of those names.  The other
         columns, nulls in them and repeated rows pass through.  Rows that share
-        a ``doc_id``, also a null one, are each cleaned of all their shared
-        lines.  A text that loses all lines becomes empty.
+        a ``doc_id``, also a null one, are told apart by their texts.  A text that
+        loses all lines becomes empty.  The time for a text grows with its lines,
+        however many of them are shared.
         """
-        shared = self.shared_keys(keys, min_docs).select(F.col("doc_id").alias("_shared_id"), "shared")
-        whole = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-        joined = whole.join(shared, F.col("_id").eqNullSafe(F.col("_shared_id")), "left")
-        lines = lines_of(F.col("_text"))
-        kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("shared", line_key(x)), F.lit(False)))
-        kept = F.when(F.col("shared").isNull(), lines).otherwise(kept)
-        cut = joined.select("_row", F.size(lines).cast("long").alias("n_lines"), kept.alias("_kept"))
+        shared = self.shared_places(keys, min_docs).select(F.col("doc_id").alias("_shared_id"), F.col("text_key").alias("_shared_key"), "places")
+        whole = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_key"), lines_of(F.col("text")).alias("_lines"))
+        joined = whole.join(shared, F.col("_id").eqNullSafe(F.col("_shared_id")) & (F.col("_key") == F.col("_shared_key")), "left")
+        left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "places")
+        kept = F.when(F.col("places").isNull(), F.col("_lines")).otherwise(F.transform(left, lambda place: F.get("_lines", place)))
+        cut = joined.select("_row", F.size("_lines").cast("long").alias("n_lines"), kept.alias("_kept"))
         others = [F.col(f"_row.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
         return cut.select(
             *others, F.array_join("_kept", "\n").alias("text"), "n_lines",

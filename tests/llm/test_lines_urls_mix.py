@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 from loopcount.llm import line_runs, mixing, url_rules
@@ -31,6 +32,18 @@ def test_shared_lines_go_from_every_document(spark):
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
 
 
+def test_time_grows_with_the_lines_of_a_text(spark):
+    def seconds(n):
+        text = "\n".join(f"line {k}" for k in range(n))
+        docs = spark.createDataFrame([(k, text + f"\nown {k}", "", 0) for k in range(10)], DOCS)
+        start = time.monotonic()
+        assert {r.text for r in line_runs.drop_shared_lines(docs).select("text").collect()} == {f"own {k}" for k in range(10)}
+        return time.monotonic() - start
+
+    seconds(10)
+    assert seconds(80_000) < 5 * seconds(20_000) + 5
+
+
 def test_runs_are_merged_by_level_and_keep_their_counts(spark):
     runs = line_runs.LineRuns(spark, fanout=2)
     docs = spark.createDataFrame([(1, "a\na\nb", "", 0)], DOCS)
