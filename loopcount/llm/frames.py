@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
+from ..staging import discard
 
 #: One word: a maximal run of characters other than space and tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
@@ -19,7 +25,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    _PATHS[copy] = path
+    return copy
+
+
+def spent(*copies: DataFrame) -> None:
+    """Delete copies made by ``staged``, once all that was made of them is staged itself."""
+    for copy in copies:
+        discard(copy.sparkSession, _PATHS.pop(copy))
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

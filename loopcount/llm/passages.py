@@ -3,11 +3,12 @@
 Pasted passages seldom keep to the layout, so texts are cut into paragraphs where
 their words say so: at a run of three words whose hash is the least of all runs
 up to ``REACH`` words around it.  The same passage is cut alike everywhere.
-Paragraphs are compared by their sets of five-word shingles.  Two sets of the
-asked similarity share one of their first shingles in the order of the hashes,
-so paragraphs meet under those.  Each is compared with one paragraph of each of
-its keys; where a key still holds several clusters, these are compared exactly by
-their rarest shingles.  One paragraph of each cluster stays.
+Paragraphs are compared by their sets of five-word shingles.  They meet under
+the MinHash values of their sets, the least hashes of all shingles.  Each value is
+a band of its own, as five words are rare enough by themselves, and a paragraph
+has so many bands that it meets all similar ones.  It is compared with one
+paragraph of each of its bands; where a band still holds several clusters, these
+are compared exactly by their rarest shingles.  One paragraph of each cluster stays.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .frames import staged
+from .frames import spent, staged
 from .near_duplicates import _confirmed, _meeting, _rare_keys
 from .words import Words, _BASE, chunks, mix, words_of
 
@@ -51,8 +52,8 @@ def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return mix(runs + later * np.uint64(_BASE)), text[first[long]], first[long], end[long]
 
 
-def first_shingles(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """So many of each paragraph's least shingles that no similar paragraph lacks them all, and the paragraph of each."""
+def band_keys(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The MinHash values of each paragraph, so many that every similar one shares one of its own, and the paragraph of each."""
     sizes = end - first - SHINGLE + 1
     owner = np.repeat(np.arange(len(first)), sizes)
     values = shingles[np.arange(len(owner)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)]
@@ -68,14 +69,14 @@ def first_shingles(shingles: np.ndarray, first: np.ndarray, end: np.ndarray, per
 
 
 def _keyed(docs: DataFrame, percent: int) -> DataFrame:
-    """``doc_id, first, key`` for the first shingles of every paragraph; ``first`` is the number of words before it."""
+    """``doc_id, first, key`` for every paragraph and band; ``first`` is the number of words before it."""
 
     def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             for part in chunks(batch):
                 words = words_of(part.column("text"))
                 shingles, text, first, end = paragraphs(words)
-                keys, owner = first_shingles(shingles, first, end, percent)
+                keys, owner = band_keys(shingles, first, end, percent)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(text[owner])), pa.array((first - words.bounds[text])[owner].astype(np.int32)),
                      pa.array(keys.view(np.int64))], ["doc_id", "first", "key"])
@@ -123,23 +124,29 @@ def repeated_passages(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull())
     node = F.xxhash64("doc_id", "first")
-    keyed = staged(_keyed(docs, percent), "paragraphs")
-    shared = keyed.groupBy("key").agg(F.min(node).alias("head"), F.max(node).alias("last")).filter("head < last")
-    met = staged(keyed.join(shared.select("key", "head"), "key").select("doc_id", "first", "key", "head"), "met-paragraphs")
+    # most values have one paragraph only: in order, each looks at its neighbours, so all are shuffled just once
+    band = Window.partitionBy("key").orderBy("node")
+    keyed = _keyed(docs, percent).withColumn("node", node).select("*", F.first("node").over(band).alias("head"), F.lead("node").over(band).alias("next"))
+    met = staged(keyed.filter("next IS NOT NULL OR node != head").select("doc_id", "first", "key", "head"), "met-paragraphs")
     wanted = met.groupBy("doc_id").agg(F.collect_set("first").alias("wanted"))
     sets = _shingles_of(docs.join(wanted, "doc_id")).withColumns({"node": node, "same": F.xxhash64("shingles")})
     sets = staged(sets, "paragraph-sets")
     # paragraphs with equal sets are one class; only classes are compared and linked
     members = staged(sets.drop("shingles").dropDuplicates(["node"]), "paragraph-classes")
     classes = staged(sets.groupBy("same").agg(F.any_value("shingles").alias("shingles")), "class-sets")
+    spent(sets)
     class_of = members.select("node", "same")
     keys = met.select(node.alias("node"), "key", "head").join(class_of, "node").select("key", "head", F.col("same").alias("b")).distinct()
     keys = staged(keys, "class-keys")
+    spent(met)
     pairs = keys.select(F.col("head").alias("node"), "b").distinct().join(class_of, "node")
     pairs = staged(pairs.select(F.col("same").alias("a"), "b").filter("a != b").distinct(), "class-pairs")
     sets = classes.select(F.col("same").alias("doc_id"), "shingles")
-    linked = components(staged(_confirmed(pairs, sets, percent), "passage-links"))
+    links = staged(_confirmed(pairs, sets, percent), "passage-links")
+    spent(pairs)
+    linked = components(links)
     linked = components(linked.select("node", "component").union(_missing_links(keys.select("key", "b"), linked, sets, percent)))
+    spent(links, keys, classes)
 
     place = F.struct("doc_id", "first")
     named = members.groupBy("same").agg(F.min(place).alias("kept"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
