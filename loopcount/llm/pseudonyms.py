@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 _NAME = r"[\p{L}\p{N}_%+-]+(?:\.[\p{L}\p{N}_%+-]+)*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-_SECRET = r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])"
+_SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
-_PHONE = r"(?<![\d(])(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d{4}(?!\d)"
+_PHONE = r"(?<![\d(])(?:(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d{4}|0\d{3} \d{3} \d{3})(?!\d)"
+_IDENTITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 _DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+_DAY_FIRST = r"(?<![\d/])(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|1[0-2])/(?:19|20)\d\d(?![\d/])"
 _NUMBER = r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?!\d)"
-PERSONAL = "|".join([_NAME, _SECRET, _ADDRESS, _PHONE, _DATE, _NUMBER])
+PERSONAL = "|".join([_NAME, _SECRET, _ADDRESS, _PHONE, _IDENTITY, _DATE, _DAY_FIRST, _NUMBER])
 #: Dates permute among the 250 x 292 days from here on (to the year 2099).
 _FIRST_DAY, _DAYS = "1900-01-01", (250, 292)
 
@@ -76,31 +78,37 @@ def pseudonym(found: Column, key: str) -> Column:
     octet = lambda n: F.element_at(F.split(found, r"\."), n).cast("long")
     address = _permuted(octet(1) * 256 + octet(2), octet(3) * 256 + octet(4), F.lit(65536), F.lit(65536), key, "address")
     address = F.concat_ws(".", *[F.pmod(F.floor(half / size), F.lit(256)).cast("string") for half in (address.a, address.b) for size in (256, 1)])
-    days = F.datediff(F.try_to_timestamp(found, F.lit("yyyy-MM-dd")), F.lit(_FIRST_DAY).cast("date"))
+    day_first = found.contains("/")
+    written = F.when(day_first, F.lit("dd/MM/yyyy")).otherwise(F.lit("yyyy-MM-dd"))
+    days = F.datediff(F.try_to_timestamp(found, written), F.lit(_FIRST_DAY).cast("date"))
     day = _permuted(F.floor(days / _DAYS[1]), days % _DAYS[1], F.lit(_DAYS[0]), F.lit(_DAYS[1]), key, "date")
-    date = F.date_add(F.lit(_FIRST_DAY).cast("date"), (day.a * _DAYS[1] + day.b).cast("int")).cast("string")
+    date = F.date_add(F.lit(_FIRST_DAY).cast("date"), (day.a * _DAYS[1] + day.b).cast("int"))
+    date = F.when(day_first, F.date_format(date, "dd/MM/yyyy")).otherwise(date.cast("string"))
     digits = _digits(found)
     phone = F.concat(F.left(digits, F.length(digits) - 10), permuted_digits(F.right(digits, F.lit(10)), key, "phone"))
     body = F.left(digits, F.length(digits) - 1)
     valid = luhn_digit(body) == F.right(digits, F.lit(1))
     moved = permuted_digits(body, key, "card")
-    number = F.when(valid, F.concat(moved, luhn_digit(moved))).otherwise(permuted_digits(digits, key, "number"))
+    card = F.when(valid, _refilled(found, F.concat(moved, luhn_digit(moved)))).otherwise(found)
     return (
         F.when(found.contains("@"), F.concat(F.lit("user."), F.left(digest, F.lit(16)), F.lit("@mail.invalid")))
-        .when(whole(_SECRET) & ~found.rlike(r"^\d{1,19}$"), F.left(digest, F.length(found)))
+        .when(whole(_SECRET), F.when(found == F.lower(found), F.left(digest, F.length(found))).otherwise(F.upper(F.left(digest, F.length(found)))))
         .when(whole(_ADDRESS), address)
-        .when(whole(_DATE), F.coalesce(date, found))
+        .when(whole(_DATE) | day_first, F.coalesce(date, found))
+        .when(whole(_IDENTITY), _refilled(found, permuted_digits(digits, key, "identity")))
         .when(whole(_PHONE), _refilled(found, phone))
-        .otherwise(_refilled(found, number))
+        .otherwise(card)
     )
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced, and their number in ``n_replaced``.
+    """``docs`` with personal data in ``text`` replaced, and the number of pieces found in ``n_replaced``.
 
     Replaced are mail addresses, long hexadecimal secrets, IPv4 addresses, phone
-    numbers, dates (``yyyy-mm-dd``; impossible ones stay) and numbers of 13 to 19
-    digits; a card number stays one with a valid check digit.  A null text stays
+    numbers, identity numbers (``123-45-6789``), dates (``yyyy-mm-dd`` and
+    ``dd/mm/yyyy``) and card numbers of 13 to 19 digits, which keep a valid check
+    digit.  Impossible dates and numbers with a wrong check digit are found, but
+    stay as they are.  Whoever has ``key`` can undo it all.  A null text stays
     null with 0 replaced.  All other columns and repeated rows pass through.
     """
     found = F.regexp_extract_all(F.col("text"), F.lit(PERSONAL), F.lit(0))

@@ -6,6 +6,8 @@ one row per document, piece or page; the columns are described with each.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +64,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal data replaced by pseudonyms."""
-    return pseudonyms.pseudonymised(documents(spark, folder), spark.conf.get("loopcount.pseudonym.key", "no secret"))
+    """All documents with personal data replaced by pseudonyms.
+
+    The session setting ``loopcount.pseudonym.key`` holds the secret.  Without it
+    one is drawn and forgotten: values are linked within this result only.
+    """
+    return pseudonyms.pseudonymised(documents(spark, folder), spark.conf.get("loopcount.pseudonym.key", None) or secrets.token_hex(32))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

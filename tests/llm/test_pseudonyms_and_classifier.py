@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ def luhn(number):
 
 
 def test_values_keep_their_format_and_stay_linked(spark):
-    values = ["4111 1111-1111 1111", "4111111111111112", "+1 (559) 555-3817", "10.0.255.1", "1987-02-28", "ann.b@mail.example.com", "0123456789abcdef0123456789abcdef01234567"]
+    values = ["4111 1111-1111 1111", "4222222222222", "+1 (559) 555-3817", "10.0.255.1", "1987-02-28", "ann.b@mail.example.com", "0123456789abcdef0123456789abcdef01234567"]
     rows = [(1, "x " + ", ".join(values) + "."), (2, values[0] + " and\n" + values[2]), (3, None), (4, ""), (5, "2024-02-31 or 12 34, 300.1.1.1, v1.2.3"), (2, values[4])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_replaced", F.lit("old"))
     got = sorted(((r.doc_id, r.text, r.n_replaced) for r in pseudonymised(docs, "k").collect()), key=lambda r: (r[0], r[2]))
@@ -33,6 +34,33 @@ def test_values_keep_their_format_and_stay_linked(spark):
     assert pseudonymised(docs, "other").filter("doc_id = 2 AND n_replaced = 1").first().text != new[4]
 
 
+def test_further_formats_and_numbers_that_are_none(spark):
+    secret = "0123456789ABCDEF0123456789ABCDEF"
+    values = [secret, "12/03/1987", "0401 234 567", "123-45-6789"]
+    stay = ["1700000000000", "4111 1111 1111 1112", "31/02/2001", "13/13/2001", "1234-56-7890"]
+    text = spark.createDataFrame([(1, "; ".join(values + stay))], "doc_id long, text string")
+    new = pseudonymised(text, "k").first().text.split("; ")
+    assert new[4:] == stay and not set(new[:4]) & set(values)
+    assert re.fullmatch("[0-9A-F]{32}", new[0]) and re.fullmatch(r"\d\d/\d\d/\d{4}", new[1])
+    assert [re.sub(r"\d", "0", x) for x in new[2:4]] == ["0000 000 000", "000-00-0000"]
+
+
+def direct_permutation(digits, key, kind):
+    """The Feistel network on the two halves of a number, step by step."""
+    half = len(digits) // 2
+    a, b, m, n = int(digits[:half]), int(digits[half:]), 10**half, 10 ** (len(digits) - half)
+    for step in range(1, 9):
+        drawn = int(hashlib.sha256(f"{key}:{kind}:{step}:{b}".encode()).hexdigest()[:14], 16)
+        a, b, m, n = b, (a + drawn) % m, n, m
+    return str(a).zfill(half) + str(b).zfill(len(digits) - half)
+
+
+def test_digits_match_a_direct_permutation(spark):
+    numbers = ["12", "000", "4111111", "987654321", "0123456789012345"]
+    rows = spark.createDataFrame([(n,) for n in numbers], "n string").select("n", permuted_digits(F.col("n"), "k", "t").alias("p")).collect()
+    assert {r.n: r.p for r in rows} == {n: direct_permutation(n, "k", "t") for n in numbers}
+
+
 def test_digits_are_permuted_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(permuted_digits(F.col("n"), "k", "t")).distinct().count() == 1000
