@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every document's pieces in packed sequences of 1024 tokens."""
-    return pack(docs, length=1024)
+    """Every document's pieces, with their token ids and their places in packed sequences of 1024 tokens."""
+    return pack(docs, length=1024, with_ids=True)
 
 
 STAGES = [("quality rules", quality), ("shared lines", lines), ("near duplicates", copies), ("source mix", mix), ("packing", sequences)]
