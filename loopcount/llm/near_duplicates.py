@@ -2,8 +2,9 @@
 
 1. Equal shingle sets are folded into one class before anything is compared.
 2. Each class gets SetSketch registers; runs of registers (bands) are keys under
-   which similar classes meet.  A class is compared with the first class of each
-   of its keys only, so a key that very many share costs one pair per member.
+   which similar classes meet.  A class is compared with one class of each of its
+   keys only, drawn anew for each key, so a key that very many share costs one
+   pair per member, and edits of one text soon meet one that resembles them.
 3. The likelihood of both registers rules most pairs out; the rest are confirmed
    on the full sets.  Confirmed links form components.
 4. Where a key still holds several components, a link could be missing.  These
@@ -132,10 +133,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("registers", i * 2 * ROWS + 1, F.lit(2 * ROWS))))
     keys = reps.select("doc_id", band.alias("band", "part")).select("doc_id", F.xxhash64("band", "part").alias("key"))
-    firsts = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).filter("a < last").select("key", "a")
-    met = staged(keys.join(firsts, "key").select("key", "a", F.col("doc_id").alias("b")), "shared-bands")
+    drawn = F.min_by("doc_id", F.xxhash64("key", "doc_id")).alias("a")
+    drawn = keys.groupBy("key").agg(drawn, F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select("key", "a")
+    met = staged(keys.join(drawn, "key").select("key", "a", F.col("doc_id").alias("b")), "shared-bands")
     alike = staged(docs.join(met.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").transform(_shingles), "shingle-sets")
-    pairs = met.filter("a != b").select("a", "b").distinct()
+    pairs = met.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = staged(_confirmed(_plausible(pairs, reps, percent), alike, percent), "links")
 
     found = components(links)
