@@ -75,3 +75,30 @@ def test_held_out_labels_are_met(spark):
     right = {r.quality: (r.share, r.n) for r in held.groupBy(labels.quality).agg(F.avg((F.col("good") == (labels.quality == 1)).cast("int")).alias("share"), F.count("*").alias("n")).collect()}
     assert right[1][1] > 500 and right[0][1] > 50
     assert right[1][0] > 0.98 and right[0][0] > 0.9
+
+
+def test_few_labels_are_enough_and_odd_rows_are_scored(spark):
+    """A hundred labels; the classifiers teach each other on all the other documents."""
+    folder = data_dir("sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    odd = [(None, None, None, None), (-1, "", "en", None), (-2, "same words here", None, "s"), (-2, "same words here", None, "s"), (-3, "long text " * 200_000, "en", "s")]
+    docs = docs.select("doc_id", "text", "lang", "source").union(spark.createDataFrame(odd, "doc_id long, text string, lang string, source string"))
+    scores = quality_classifier.scored(docs.withColumn("label", F.lit("x")).withColumn("quality", F.lit("x")), labels, training_rows=100)
+    assert scores.count() == docs.count() and scores.filter("quality IS NULL OR quality NOT BETWEEN 0 AND 1").count() == 0
+    pair = scores.filter("doc_id = -2").collect()
+    assert len(pair) == 2 and pair[0] == pair[1]
+    right = scores.join(labels.withColumnRenamed("quality", "label"), "doc_id").agg(F.avg(((F.col("label") == 1) == F.col("good")).cast("int"))).first()[0]
+    assert right > 0.9
+
+
+def test_without_labels_of_both_classes_nothing_is_judged(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "s"), (2, None, None, None)], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(1, 1), (7, 0), (None, 0)], "doc_id long, quality int")
+    assert [(r.quality, r.good) for r in quality_classifier.scored(docs, labels).collect()] == [(None, None)] * 2
+    assert quality_classifier.scored(docs.limit(0), labels).count() == 0
+
+
+def test_sure_ends_of_the_scores():
+    counts = {-100: 2, -50: 2, -40: 90, 0: 1000, 33: 400, 20: 5}
+    assert quality_classifier.sure_steps(counts) == [(-50, 4), (33, 400)]
+    assert quality_classifier.sure_steps({0: 10}) == [(-161, 0), (161, 0)]
