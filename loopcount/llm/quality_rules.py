@@ -27,8 +27,8 @@ MEASURES = {
     "word_length": ("word_chars / n_words", 6.0, float("inf")),
     "doubled_share": ("n_doubled / n_words", 0.2, 1.0),
 }
-#: Fewer documents don't say what is usual.
-LEAST_DOCS = 20
+#: Documents at which a group's own limit counts as much as that of the wider group.
+HALF_SURE = 20
 
 
 def count_batch(texts: pa.Array) -> list[np.ndarray]:
@@ -88,8 +88,10 @@ def _limits(sound: DataFrame, spread: float) -> DataFrame:
     """``_lang, _source`` and the limit of each measure there.
 
     The spread is taken below the median, where documents with too much of
-    something don't reach.  A group that is small, or so mixed that its limit
-    would be out of reach, takes the limit of its language, or else of all.
+    something don't reach.  The limit of a group is weighed against that of its
+    language, and this against that of all, by the number of documents, so that
+    a few of them hardly move it.  A group so mixed that its limit would be out
+    of reach has no say.
     """
     usual = sound.rollup(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
         F.grouping_id().alias("level"), F.count("*").alias("n"),
@@ -98,14 +100,19 @@ def _limits(sound: DataFrame, spread: float) -> DataFrame:
     def limit(name: str, least: float, most: float) -> Column:
         middle, low = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.1))
         found = middle + F.greatest(F.lit(least), spread * (middle - low))
-        return F.when((F.col("level") == 3) | ((F.col("n") >= LEAST_DOCS) & (found < most)), found).alias(name)
+        return F.when((F.col("level") == 3) | (found < most), found).alias(name)
 
-    levels = staged(usual.select("_lang", "_source", "level", *[limit(name, least, most) for name, (_, least, most) in MEASURES.items()]), "quality-limits")
+    levels = staged(usual.select("_lang", "_source", "level", "n", *[limit(name, least, most) for name, (_, least, most) in MEASURES.items()]), "quality-limits")
     own = levels.filter("level = 0").alias("own")
     of_lang = levels.filter("level = 1").alias("of_lang")
     of_all = levels.filter("level = 3").alias("of_all")
     both = own.join(of_lang, F.col("own._lang").eqNullSafe(F.col("of_lang._lang"))).crossJoin(of_all)
-    return both.select("own._lang", "own._source", *[F.coalesce(f"own.{m}", f"of_lang.{m}", f"of_all.{m}").alias(m) for m in MEASURES])
+
+    def weighed(group: str, name: str, wider: Column) -> Column:
+        n = F.col(f"{group}.n")
+        return F.coalesce((n * F.col(f"{group}.{name}") + HALF_SURE * wider) / (n + HALF_SURE), wider)
+
+    return both.select("own._lang", "own._source", *[weighed("own", m, weighed("of_lang", m, F.col(f"of_all.{m}"))).alias(m) for m in MEASURES])
 
 
 def judged(docs: DataFrame, spread: float = 8.0) -> DataFrame:
@@ -114,8 +121,8 @@ def judged(docs: DataFrame, spread: float = 8.0) -> DataFrame:
     ``base_failed``: fewer than 10 words, or over 20 % of them in repeated runs.
     Of the others, a document is rejected if a measure exceeds the median of its
     language and source by more than ``spread`` times the distance from there to
-    the 10th percentile, and by the least distance of that measure.  Languages
-    and sources that don't say what is usual follow wider groups (``_limits``).
+    the 10th percentile, and by the least distance of that measure.  The fewer
+    documents a group has, the more it follows wider ones (``_limits``).
     Null ones form groups of their own.  A null or empty text fails.
     """
     counts = staged(measured(docs), "quality-counts")

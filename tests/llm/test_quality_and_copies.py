@@ -121,3 +121,16 @@ def test_components_of_ids_that_fill_64_bits(spark):
     edges = [(high, high - 1), (low, low + 1), (high, None)]
     got = components(spark.createDataFrame(edges, "x long, y long"))
     assert {tuple(r) for r in got.collect()} == {(high, high - 1), (low + 1, low)}
+
+
+def test_a_verdict_does_not_turn_at_some_number_of_documents(spark):
+    """The limit of a small source moves little with each further document."""
+    from loopcount.llm.quality_rules import _limits
+
+    def limit(n):
+        rows = [("en", "large", 100, 500, k % 5, 0) for k in range(400)] + [("en", "small", 100, 500, 40 + k % 5, 0) for k in range(n)]
+        counts = spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, n_doubled long")
+        return _limits(counts, 8.0).filter("_source = 'small'").first().symbol_share
+
+    limits = [limit(n) for n in (1, 19, 20, 21, 300)]
+    assert limits == sorted(limits) and limits[3] - limits[1] < 0.01 < limits[4] - limits[0]
