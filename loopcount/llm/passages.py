@@ -113,6 +113,17 @@ def _missing_links(keys: DataFrame, linked: DataFrame, sets: DataFrame, percent:
     return staged(_confirmed(_meeting(rare.join(mixed, "key", "left_semi"), percent), sets, percent), "more-passage-links")
 
 
+def _fewer_links(links: DataFrame) -> DataFrame:
+    """Links that join the same classes as ``links``, each of which has a head ``a`` and a class ``b``.
+
+    Near copies are linked with the same few heads.  Each class keeps the link
+    with its least head, and heads are linked once for each set that occurs.
+    """
+    sets = links.groupBy("b").agg(F.sort_array(F.collect_set("a")).alias("heads"))  # at most one head for each band of a class
+    joined = sets.select("heads").distinct().select(F.explode("heads").alias("a"), F.get("heads", F.lit(0)).alias("b"))
+    return sets.select(F.get("heads", F.lit(0)).alias("a"), "b").union(joined.filter("a != b").distinct())
+
+
 def repeated_passages(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Every paragraph that another document has too: ``doc_id, first, n_words, cluster, removed``.
 
@@ -144,7 +155,7 @@ def repeated_passages(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = classes.select(F.col("same").alias("doc_id"), "shingles")
     links = staged(_confirmed(pairs, sets, percent), "passage-links")
     spent(pairs)
-    linked = components(links)
+    linked = components(_fewer_links(links))
     linked = components(linked.select("node", "component").union(_missing_links(keys.select("key", "b"), linked, sets, percent)))
     spent(links, keys, classes)
 

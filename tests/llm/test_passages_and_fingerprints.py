@@ -120,3 +120,14 @@ def test_passages_inside_other_text_are_found(spark):
         assert r.removed == (r.cluster in kept)
         kept[r.cluster] = True
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_fewer_links_join_the_same_classes(spark):
+    from loopcount.llm.components import components
+    from loopcount.llm.passages import _fewer_links
+
+    links = [(h, 100 + k) for k in range(60) for h in (k % 3, k % 3 + 1)] + [(7, 8), (7, 9), (9, 10)]
+    links = spark.createDataFrame(links, "a long, b long")
+    fewer = _fewer_links(links)
+    assert fewer.count() < links.count()
+    assert {tuple(r) for r in components(fewer).collect()} == {tuple(r) for r in components(links).collect()}
