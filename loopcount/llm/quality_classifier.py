@@ -73,10 +73,11 @@ def _with_metadata(docs: DataFrame) -> DataFrame:
 def fit(x: np.ndarray, y: np.ndarray, steps: int = 200) -> np.ndarray:
     """Weights (the last for the constant) of a logistic regression."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
-    w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
+    y = y.astype(x.dtype)  # one type throughout, or each step would copy all of x
+    w, speed = np.zeros(x.shape[1], x.dtype), np.zeros(x.shape[1], x.dtype)
     for _ in range(steps):
         ahead = w + 0.9 * speed
-        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y) / len(x) + 1e-4 * ahead
+        slope = x.T @ (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y) / x.dtype.type(len(x)) + x.dtype.type(1e-4) * ahead
         speed = 0.9 * speed - 2.0 * slope
         w = w + speed
     return w
