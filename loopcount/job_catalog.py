@@ -20,6 +20,7 @@ from .plans import jobs
 from .session import checkpoint_root, scratch_path
 from .sinks import text
 from .tables import feature_table as T
+from .tables.history import count_versions, extend_history
 
 log = logging.getLogger(__name__)
 
@@ -140,3 +141,13 @@ def replace_feature_table_job(spark: SparkSession, base: str) -> DataFrame:
     jobs.replace_feature_table_job(spark, lines, t, scratch_path(spark, "quarantine"))
     after = lambda rows, load: rows.select(F.lit(load).alias("after_load"), *features.FEATURE_COLUMNS)
     return after(first, 1).unionByName(after(spark.table(t), 2))
+
+
+def feature_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each count.  The last delivery day is added to the history of the others from its own lines."""
+    t = new_table(spark, "history")
+    lines = S.reading_lines(spark, base)
+    last = lines.agg(F.to_date(F.max("received_at"))).first()[0]
+    extend_history(spark, lines.filter(F.col("received_at") < F.lit(last).cast("timestamp_ntz")), t)
+    extend_history(spark, lines.filter(F.col("received_at") >= F.lit(last).cast("timestamp_ntz")), t)
+    return count_versions(spark.table(t))

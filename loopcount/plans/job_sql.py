@@ -106,6 +106,20 @@ UNION ALL SELECT 1, b.* FROM batch b, strict WHERE passed
 UNION ALL SELECT 2, * FROM batch
 """
 
+FEATURE_HISTORY_JOB = _PRELUDE + """
+, delivered AS (
+  SELECT site_no, slot_start, CAST(received_at AS DATE) AS known_from, sum(v) AS v FROM valid_cells GROUP BY ALL
+), known AS (
+  SELECT *, CAST(sum(v) OVER (PARTITION BY site_no, slot_start ORDER BY known_from) AS BIGINT) AS vehicle_count FROM delivered
+), compared AS (
+  SELECT *, lag(vehicle_count) OVER (PARTITION BY site_no, slot_start ORDER BY known_from) AS before FROM known
+)
+SELECT site_no || '-' || strftime(slot_start, '%Y-%m-%d') || '-' || hour(slot_start) || '-' || (minute(slot_start) // 15 + 1) AS feature_id,
+       slot_start AS "timestamp", site_no, vehicle_count, known_from,
+       lead(known_from) OVER (PARTITION BY site_no, slot_start ORDER BY known_from) AS known_until
+FROM compared WHERE before IS NULL OR before <> vehicle_count
+"""
+
 STATEMENTS = {
     "open_feature_table": STORED_FEATURES,
     "ensure_feature_table": STORED_FEATURES,
@@ -119,4 +133,5 @@ STATEMENTS = {
     "volume_sorted_tsv_job": VOLUME_SORTED_TSV_JOB,
     "withdraw_deliveries_job": WITHDRAW_DELIVERIES_JOB,
     "replace_feature_table_job": REPLACE_FEATURE_TABLE_JOB,
+    "feature_history_job": FEATURE_HISTORY_JOB,
 }
