@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..staging import discard, stage, staged_copy, staged_rows
+
 EARTH_RADIUS_KM = 6371.0088
 """Mean earth radius used for great-circle distances."""
 
@@ -134,32 +136,34 @@ def proximity_groups(located: DataFrame, within_km: float = 0.5) -> DataFrame:
     ``within_km`` apart; ``group_id`` is the component's smallest site
     number, ``group_size`` its number of sites.
 
-    Links come from the 27-cell grid neighbourhood.  Components are found
-    by minimum-label propagation with pointer jumping (each round a label
-    also takes its own label's label), which needs a logarithmic number of
-    rounds on long chains; every round is checkpointed."""
-    from ..session import checkpoint_root
-
-    checkpoint_root(located.sparkSession)
-    pts = located.select("site_no", "lon", "lat")
-    h = chord_for_km(within_km) * 1.001
-    pairs = _candidate_pairs(pts, pts, h).filter(F.col("distance_km") <= F.lit(within_km))
-    edges = pairs.select(F.col("site_no").alias("src"), F.col("neighbour").alias("dst")).checkpoint()
-    labels = pts.select("site_no", F.col("site_no").alias("label")).checkpoint()
-    while True:
-        via = edges.join(labels.withColumnRenamed("site_no", "dst"), "dst").groupBy("src").agg(F.min("label").alias("_n"))
-        hooked = labels.join(via.withColumnRenamed("src", "site_no"), "site_no", "left").select(
-            "site_no", F.least("label", F.coalesce("_n", "label")).alias("label")
-        )
-        parent = hooked.select(F.col("site_no").alias("label"), F.col("label").alias("_pl"))
-        jumped = hooked.join(parent, "label", "left").select("site_no", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "site_no").filter(F.col("label") != F.col("_old"))
-        labels = jumped
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
-    return labels.join(sizes, "label").select("site_no", F.col("label").alias("group_id"), "group_size")
+    Links come from the 27-cell grid neighbourhood.  Sites at the same point
+    are one group anyway, so only the first of them looks for links.
+    Components are found by minimum-label propagation with pointer jumping
+    (each round a label also takes its own label's label), which needs few
+    rounds even on long chains.  Every round is staged and read back: a
+    checkpoint would hand on size estimates, which joins multiply, so that
+    after some rounds these numbers alone fill the driver's memory."""
+    spark = located.sparkSession
+    located = located.filter(F.col("site_no").isNotNull()).select("site_no", "lon", "lat")
+    firsts = staged_copy(located.groupBy("lon", "lat").agg(F.min("site_no").alias("site_no")), "site-places")
+    pairs = _candidate_pairs(firsts, firsts, chord_for_km(within_km) * 1.001).filter(F.col("distance_km") <= F.lit(within_km))
+    with staged_rows(pairs.select(F.col("site_no").alias("src"), F.col("neighbour").alias("dst")), "site-links") as (edges, _):
+        round_ = stage(firsts.select("site_no", F.col("site_no").alias("label"), F.lit(True).alias("changed")), "site-labels")
+        while True:
+            labels = spark.read.schema("site_no string, label string, changed boolean").parquet(round_.path)
+            if labels.filter("changed").isEmpty():
+                break
+            via = edges.join(labels.select(F.col("site_no").alias("dst"), "label"), "dst").groupBy("src").agg(F.min("label").alias("_n"))
+            hooked = labels.join(via.withColumnRenamed("src", "site_no"), "site_no", "left").select(
+                "site_no", F.col("label").alias("_old"), F.least("label", "_n").alias("label")
+            )
+            parent = labels.select(F.col("site_no").alias("label"), F.col("label").alias("_pl"))
+            jumped = hooked.join(parent, "label", "left").select("site_no", "_old", F.least("label", "_pl").alias("label"))
+            before, round_ = round_, stage(jumped.select("site_no", "label", (F.col("label") != F.col("_old")).alias("changed")), "site-labels")
+            discard(spark, before.path)
+    groups = located.join(firsts.withColumnRenamed("site_no", "_first"), ["lon", "lat"]).join(labels.withColumnRenamed("site_no", "_first"), "_first")
+    sizes = groups.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
+    return groups.join(sizes, "label").select("site_no", F.col("label").alias("group_id"), "group_size")
 
 
 def grid_hourly_volume(hourly: DataFrame, located: DataFrame, cells_per_degree: int = 100) -> DataFrame:

@@ -30,6 +30,11 @@ def stage(df: DataFrame, name: str) -> Staged:
     return Staged(path, int(obs.get["rows"]))
 
 
+def staged_copy(df: DataFrame, name: str) -> DataFrame:
+    """``df`` read back from a staged copy that stays, for results that are evaluated later."""
+    return df.sparkSession.read.schema(df.schema).parquet(stage(df, name).path)
+
+
 def _at(spark: SparkSession, path: str):
     at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return at, at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
