@@ -1,8 +1,8 @@
 """Structured Streaming forms of the core jobs.
 
 Deliveries land as files in a folder; ``read_deliveries`` reads them as a
-stream in arrival order (file modification time), ``files_per_trigger``
-per micro-batch.  Results are written per micro-batch into a folder named
+stream in arrival order (file modification time), as many per micro-batch
+as make a fair amount of work.  Results are written per micro-batch into a folder named
 after the batch id, replacing that folder if the batch is retried, so a
 restart from the checkpoint never counts a line twice and never loses one.
 
@@ -51,15 +51,17 @@ SERIES_SCHEMA = T.StructType(
 )
 
 
-def read_deliveries(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
+#: Bytes of landed files that one micro-batch takes, about.  Every batch has fixed costs, so their number must
+#: follow the amount of data: a wide network lands thousands of small files a month.
+BATCH_BYTES = 128 * 1024 * 1024
+
+
+def read_deliveries(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream of stored-layout lines from Parquet files landing in a folder,
-    oldest file first."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "36500d")
-        .parquet(landing)
-    )
+    oldest file first.  A micro-batch takes whole files of ``BATCH_BYTES`` in
+    all, or ``files_per_trigger`` files if that is given."""
+    size = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(LINE_SCHEMA).option(*size).option("maxFileAge", "36500d").parquet(landing)
 
 
 def _run(query, available_now: bool):

@@ -29,3 +29,12 @@ def test_long_chains_of_sites_keep_plans_small(spark):
     want = {(n, min(part), len(part)) for part in (names[:50], names[50:55], names[55:]) for n in part}
     assert {tuple(r) for r in groups.collect()} == want
     assert _estimated_bytes(groups) < 10**60
+
+
+def test_small_deliveries_share_a_batch(spark, tmp_path):
+    rows = [(k, f"{k}.csv", 1, dt.datetime(2024, 3, 5, k), line("a", dt.date(2024, 3, 4), k, 1)) for k in range(12)]
+    landing, out, done = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    spark.createDataFrame(rows, LINES).repartition(12, "line_id").write.option("maxRecordsPerFile", 1).parquet(landing)
+    ingest.start_slot_totals(ingest.read_deliveries(spark, landing), out, done)
+    assert len([f for f in (tmp_path / "ckpt" / "commits").iterdir() if f.name.isdigit()]) == 1
+    assert {r.vehicle_count for r in ingest.read_slot_totals(spark, out).collect()} == {12}
