@@ -23,10 +23,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cells import SLOTS
 from ..functions.keys import slot_start
+from ..staging import staged_copy
 from .parsing import valid_lines
 from .profiles import weekday_profile
-from .volumes import daily_total, hourly_counts, site_slot_volumes
+from .volumes import daily_total, hourly_counts, site_day_series, site_slot_volumes, sum_slots
 
 RELATIVE_SD = 0.01
 """Relative standard deviation asked of distinct-count sketches."""
@@ -147,34 +149,29 @@ def volume_forecast(lines: DataFrame, horizon_days: int = 7) -> DataFrame:
     where the site reported that day.  Without such a date the site's mean for
     the quarter hour counts, then the network's (``history_days`` is 0), so
     every site gets 96 rows for each day."""
-    s = site_slot_volumes(lines).select(
-        "site_no", "slot_start", "vehicle_count", F.to_date("slot_start").alias("d"),
-        F.dayofweek("slot_start").alias("dow"),
-        (F.hour("slot_start") * 4 + F.floor(F.minute("slot_start") / 15)).cast("int").alias("slot"),
-    )
-    last = s.select(F.max("d")).scalar()
+    days = staged_copy(site_day_series(lines), "site-days")  # the lines are parsed once
+    last = F.lit(days.agg(F.max("reading_date")).first()[0]).cast("date")
     first_forecast = F.date_sub(last, horizon_days - 1)
-    history = s.filter(F.col("d") < first_forecast).groupBy("site_no", "dow", "slot").agg(
-        F.avg("vehicle_count").alias("forecast"), F.count(F.lit(1)).alias("weeks")
-    )
-    sites = s.select("site_no").distinct()
-    days = sites.select("site_no", F.explode(F.sequence(first_forecast, last)).alias("d"))
-    target = days.select("site_no", "d", F.dayofweek("d").alias("dow"))
-    target = target.select("*", F.explode(F.sequence(F.lit(0), F.lit(95))).alias("slot"))
-    by_site = history.groupBy("site_no", "slot").agg((F.sum(F.col("forecast") * F.col("weeks")) / F.sum("weeks")).alias("site_mean"))
-    by_slot = by_site.groupBy("slot").agg(F.avg("site_mean").alias("network_mean"))
-    known = target.join(history, ["site_no", "dow", "slot"], "left").join(by_site, ["site_no", "slot"], "left").join(by_slot, "slot", "left")
-    pred = known.select(
+    before = days.filter(F.col("reading_date") < first_forecast)
+    # a day stays one row of 96 quarter hours until all is joined
+    weekday = sum_slots(before.withColumn("dow", F.dayofweek("reading_date")), ["site_no", "dow"])
+    history = weekday.select("site_no", "dow", F.col("lines").alias("weeks"), F.col("counts").alias("weekday_sums"))
+    whole = sum_slots(before, ["site_no"])
+    by_site = whole.select("site_no", F.col("lines").alias("site_days"), F.col("counts").alias("site_sums"))
+    means = [F.avg(F.get("site_sums", F.lit(s)) / F.col("site_days")) for s in range(SLOTS)]
+    network = by_site.agg(F.array(*means).alias("network_means"))
+    target = days.select("site_no").distinct().select("site_no", F.explode(F.sequence(first_forecast, last)).alias("d"))
+    actual = days.select("site_no", F.col("reading_date").alias("d"), F.col("counts").alias("actual_counts"))
+    known = target.withColumn("dow", F.dayofweek("d")).join(history, ["site_no", "dow"], "left").join(by_site, "site_no", "left")
+    known = known.join(actual, ["site_no", "d"], "left").crossJoin(F.broadcast(network))
+    slots = known.select("*", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("slot"))
+    at = lambda name: F.get(name, F.col("slot"))
+    found = slots.select(
         "site_no", slot_start(F.col("d"), F.col("slot")).alias("slot_start"),
-        F.coalesce("forecast", "site_mean", "network_mean").alias("forecast"), F.coalesce("weeks", F.lit(0)).alias("weeks"),
-    )
-    actual = s.filter(F.col("d") >= first_forecast).select("site_no", "slot_start", "vehicle_count")
-    j = pred.join(actual, ["site_no", "slot_start"], "left")
-    return j.select(
-        "site_no", "slot_start", "forecast", F.col("weeks").cast("int").alias("history_days"),
-        F.col("vehicle_count").alias("actual"),
-        (F.col("vehicle_count") - F.col("forecast")).alias("error"),
+        F.coalesce(at("weekday_sums") / F.col("weeks"), at("site_sums") / F.col("site_days"), at("network_means")).alias("forecast"),
+        F.coalesce("weeks", F.lit(0)).cast("int").alias("history_days"), at("actual_counts").alias("actual"),
     )
+    return found.select("*", (F.col("actual") - F.col("forecast")).alias("error"))
 
 
 def site_profile_clusters(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

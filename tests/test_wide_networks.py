@@ -38,3 +38,13 @@ def test_small_deliveries_share_a_batch(spark, tmp_path):
     ingest.start_slot_totals(ingest.read_deliveries(spark, landing), out, done)
     assert len([f for f in (tmp_path / "ckpt" / "commits").iterdir() if f.name.isdigit()]) == 1
     assert {r.vehicle_count for r in ingest.read_slot_totals(spark, out).collect()} == {12}
+
+
+def test_forecast_parses_the_lines_once(spark, tmp_path):
+    days = [dt.date(2024, 3, 4) + dt.timedelta(days=k) for k in range(15)]
+    rows = [(k, "a.csv", k, dt.datetime(2024, 4, 1), line("a", d, 1, k)) for k, d in enumerate(days)]
+    spark.createDataFrame(rows, LINES).write.parquet(str(tmp_path / "lines"))
+    forecast = estimates.volume_forecast(spark.read.parquet(str(tmp_path / "lines")))
+    assert not [f for f in forecast.inputFiles() if str(tmp_path) in f]
+    last = forecast.filter(F.to_date("slot_start") == F.lit(days[-1])).collect()
+    assert len(last) == 96 and {(r.forecast, r.history_days, r.actual, r.error) for r in last} == {(3.5, 2, 14, 10.5)}
