@@ -104,8 +104,8 @@ def reload_late_dates(spark: SparkSession, base: str) -> DataFrame:
 
 def compact_feature_table(spark: SparkSession, base: str) -> DataFrame:
     t = seeded_feature_table(spark, base)
-    T.compact_feature_table(spark, t, rows_per_file=1000)
-    return T.compact_feature_table(spark, t, rows_per_file=1000)
+    T.compact_feature_table(spark, t)
+    return T.compact_feature_table(spark, t)
 
 
 def volume_text_job(spark: SparkSession, base: str) -> DataFrame:

@@ -48,3 +48,9 @@ def test_forecast_parses_the_lines_once(spark, tmp_path):
     assert not [f for f in forecast.inputFiles() if str(tmp_path) in f]
     last = forecast.filter(F.to_date("slot_start") == F.lit(days[-1])).collect()
     assert len(last) == 96 and {(r.forecast, r.history_days, r.actual, r.error) for r in last} == {(3.5, 2, 14, 10.5)}
+
+
+def test_compaction_leaves_no_more_files_than_before(spark):
+    table = job_catalog.seeded_feature_table(spark, data_dir("sf0.01"))
+    files = len(spark.table(table).inputFiles())
+    assert len(job_catalog.compact_feature_table(spark, data_dir("sf0.01")).inputFiles()) <= files
