@@ -81,8 +81,8 @@ def ensure_feature_table(spark: SparkSession, table: str, overwrite: bool = Fals
     return spark.table(table)
 
 
-#: Rows that one file of a date holds at most, about.
-ROWS_PER_FILE = 5_000_000
+#: Rows that one file of a date holds at most, about.  One task sorts them, in some 250 bytes a row.
+ROWS_PER_FILE = 1_000_000
 
 
 def _arranged(rows: DataFrame, files: int) -> DataFrame:

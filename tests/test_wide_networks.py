@@ -54,3 +54,7 @@ def test_compaction_leaves_no_more_files_than_before(spark):
     table = job_catalog.seeded_feature_table(spark, data_dir("sf0.01"))
     files = len(spark.table(table).inputFiles())
     assert len(job_catalog.compact_feature_table(spark, data_dir("sf0.01")).inputFiles()) <= files
+
+
+def test_one_task_sorts_a_bounded_part_of_a_date(spark):
+    assert feature_table.ROWS_PER_FILE * 250 <= 500_000_000  # bytes
