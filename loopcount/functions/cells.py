@@ -148,6 +148,13 @@ def count_chars(text: Column, chars: str) -> Column:
     return F.length(text) - F.length(F.translate(text, chars, ""))
 
 
+def may_have_run(text: Column, length: int) -> Column:
+    """False only if the quote-free text has all 96 cells and nowhere
+    ``length`` empty or faulty ones in a row."""
+    commas = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit("")))
+    return (commas < FIRST_CELL + SLOTS - 1) | text.rlike(rf"(?:, *+(?:-[^,]*+)?+){{{max(length, 0)}}}(?:,|$)")
+
+
 def longest_run(flags: Column, chars: str) -> Column:
     """The longest run of characters from ``chars`` in ``flags``, as a
     string of that many ``x``.

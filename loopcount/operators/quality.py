@@ -40,6 +40,12 @@ def fault_profile(valid: DataFrame) -> DataFrame:
     )
 
 
+def gap_candidates(lines: DataFrame, length: int) -> DataFrame:
+    """Raw lines without most of those that can't have ``length`` bad positions
+    in a row.  One look at the text is far cheaper than the kinds of all cells."""
+    return lines.filter(C.may_have_run(C.unquoted(F.col("value")), length))
+
+
 def detector_fault_lines(lines: DataFrame) -> DataFrame:
     """Valid lines with at least one absent, empty or faulty position, with
     counts of each kind and the earliest longest run of bad positions."""

@@ -195,7 +195,7 @@ def start_fault_alerts(
     """Append one alert per valid line whose longest run of bad positions is
     ``min_gap`` quarter hours (four hours) or more.  The file sink commits
     each batch once, so a restart neither repeats nor loses alerts."""
-    p = quality.fault_profile(parsing.valid_lines(lines)).filter(F.col("longest_gap") >= min_gap)
+    p = quality.fault_profile(parsing.valid_lines(quality.gap_candidates(lines, min_gap))).filter(F.col("longest_gap") >= min_gap)
     alerts = p.select(
         "line_id", "file_name", "received_at", "site_no", "reading_date", "detector",
         F.col("longest_gap").cast("int").alias("longest_gap"), F.col("gap_start").cast("int").alias("gap_start"),

@@ -10,10 +10,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from loopcount.operators import parsing, quality
 from loopcount.streaming import ingest
 from loopcount.streaming.runs import BatchRuns
 
-from .test_safety import LINES, line
+from .test_safety import LINES, line, lines_of
 
 
 def test_few_runs_are_left_and_a_retry_changes_nothing(spark, tmp_path):
@@ -59,3 +60,20 @@ def test_watermark_counts_deliveries_not_batches(spark, tmp_path, per_batch):
     got = ingest.read_watermarked_hourly(spark, out).groupBy(F.to_date("hour_start").alias("d")).agg(F.sum("hourly_volume").alias("n")).collect()
     assert dropped > 0 and ingest.dropped_lines(spark, out) == dropped
     assert {r.d: r.n for r in got} == {d: 96 * n for d, n in kept.items() if n}
+
+
+@pytest.mark.parametrize("length", [1, 4, 16])
+def test_lines_with_long_gaps_are_all_looked_at(spark, length):
+    rng = random.Random(length)
+    values = []
+    for k in range(300):
+        cells = ["7"] * rng.choice([96, 96, 96, 90, 97, 100])
+        at, n = rng.randrange(96), rng.choice([0, length - 1, length, length + 1])
+        cells[at : at + n] = [rng.choice(["", " ", "-1022", ' "-3" ', " - 4 5"]) for _ in cells[at : at + n]]
+        values.append(",".join(["1", "2024-03-04", str(k), *cells]))
+    values.append(line("1", "2024-03-04", 1, 5))
+    lines = lines_of(spark, values)
+    gaps = lambda rows: {r.line_id for r in quality.fault_profile(parsing.valid_lines(rows)).filter(F.col("longest_gap") >= length).collect()}
+    looked_at = quality.gap_candidates(lines, length)
+    assert gaps(lines) == gaps(looked_at) and len(gaps(lines)) > 50
+    assert looked_at.filter("line_id = 300").count() == 0
