@@ -14,7 +14,7 @@ restart from the checkpoint never counts a line twice and never loses one.
   reading date of earlier deliveries, however many of them a batch takes;
   older lines are dropped and counted.
 * ``start_fault_alerts``: an exactly-once file sink of alerts.
-* ``start_feature_ingest``: running site-day totals in the state store,
+* ``start_feature_ingest``: running site-day totals, kept like those above,
   upserted into the feature table after every batch.
 """
 
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.cells import SLOTS
 from ..operators import features, parsing, quality, volumes
 from ..plans.tally import tallied
 from ..staging import staged_rows
@@ -56,11 +55,16 @@ SERIES_SCHEMA = T.StructType(
 BATCH_BYTES = 128 * 1024 * 1024
 
 
-def read_deliveries(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+#: The same for batches that are folded into a feature table.  Each of them rewrites all the dates that it touches,
+#: some fifteen with the late lines, so what waits is better folded in at once; a batch is never held in memory.
+TABLE_BATCH_BYTES = 1024 * 1024 * 1024
+
+
+def read_deliveries(spark: SparkSession, landing: str, files_per_trigger: int | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream of stored-layout lines from Parquet files landing in a folder,
-    oldest file first.  A micro-batch takes whole files of ``BATCH_BYTES`` in
+    oldest file first.  A micro-batch takes whole files of ``batch_bytes`` in
     all, or ``files_per_trigger`` files if that is given."""
-    size = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    size = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", batch_bytes)
     return spark.readStream.schema(LINE_SCHEMA).option(*size).option("maxFileAge", "36500d").parquet(landing)
 
 
@@ -215,32 +219,26 @@ def start_feature_ingest(
 ):
     """Fold landing count files into the feature table.
 
-    Running totals per site-day live in the checkpointed state store; each
-    batch upserts the 96 features of every site-day it changed, so a late
-    line adds to its site-day's total instead of replacing it.  Invalid
-    lines are quarantined by a companion stream with its own checkpoint."""
+    A batch's lines are parsed once, into sums per site and day and the invalid
+    lines, which are quarantined.  The sums join the running totals beside the
+    checkpoint; the batch then upserts the 96 features of every site-day it
+    changed, so a late line adds to its site-day's total instead of replacing
+    it.  A retried batch rewrites its own part of the totals."""
     feature_table.ensure_feature_table(spark, table)
-    valid = parsing.valid_lines(lines)
-    agg = valid.groupBy("site_no", "reading_date").agg(
-        F.count(F.lit(1)).alias("lines"), *[F.sum(F.get("counts", F.lit(s))).alias(f"_s{s}") for s in range(SLOTS)]
-    )
+    totals = _series_runs(spark, checkpoint.rstrip("/") + "-totals")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        series = batch.select("site_no", "reading_date", F.array(*[f"_s{s}" for s in range(SLOTS)]).alias("counts"))
-        feats = features.point_features(volumes.explode_slots(series, ["site_no"]))
-        feature_table.upsert_features(spark, feats, table)
-
-    queries = []
-    if quarantine_path:
-        q = parsing.quarantine(lines).writeStream.format("parquet").option("path", quarantine_path).option(
-            "checkpointLocation", checkpoint.rstrip("/") + "-quarantine"
-        )
-        q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="30 seconds")
-        queries.append(q.start())
-    w = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+        if batch_id and not totals.cover(last=batch_id - 1):
+            raise ValueError(f"{totals.path} lacks the totals of earlier batches; load all files again with a new checkpoint")
+        with tallied(batch) as tally:
+            if quarantine_path:
+                bad = tally.invalid.select("line_id", "file_name", "line_no", "value", "reason", "bad_field")
+                bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id:012d}")
+            totals.write(tally.series, batch_id)
+            changed = totals.read().join(tally.series.select("site_no", "reading_date"), ["site_no", "reading_date"], "left_semi")
+            series = volumes.added_series(changed)
+            feature_table.upsert_features(spark, features.point_features(volumes.explode_slots(series, ["site_no"])), table)
+
+    w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    queries.append(w.start())
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+    return [_run(w.start(), available_now)]

@@ -18,29 +18,18 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.places import place_key
 from ..operators.features import FEATURE_COLUMNS, FEATURE_SCHEMA, conform
+from ..session import setting
 from ..staging import discard, make_folder, staged_rows
 
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def open_feature_table(spark: SparkSession, table: str) -> DataFrame | None:
     """The table's rows, or None when it does not exist; creates nothing."""
     if not spark.catalog.tableExists(table):
@@ -70,7 +59,7 @@ def ensure_feature_table(spark: SparkSession, table: str, overwrite: bool = Fals
         spark.sql(f"DROP TABLE IF EXISTS {table}")
     if not spark.catalog.tableExists(table):
         empty = spark.createDataFrame([], FEATURE_SCHEMA)
-        with _setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+        with setting(spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
             empty.write.format("parquet").partitionBy("reading_date").saveAsTable(table)
         # leave the table's default folder free, so that the name can be used again after a replacement
         first = _described(spark, table)["Location"]
@@ -97,7 +86,8 @@ def _arranged(rows: DataFrame, files: int) -> DataFrame:
 
 def _overwrite_partitions(spark: SparkSession, table: str, rows: DataFrame, files: int) -> None:
     """Replace exactly the ``reading_date`` partitions present in ``rows``."""
-    with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    # the rows of a stream's batch belong to a session of their own, whose settings the write follows
+    with setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         _arranged(rows, files).write.insertInto(table, overwrite=True)
 
 

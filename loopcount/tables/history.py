@@ -17,8 +17,8 @@ from ..functions import keys as K
 from ..functions.cells import SLOTS
 from ..operators.parsing import parse_lines
 from ..operators.volumes import sum_valid_slots
+from ..session import setting
 from ..staging import staged_rows
-from .feature_table import _setting
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,7 @@ def extend_history(spark: SparkSession, lines: DataFrame, table: str) -> int:
         known = earlier.unionByName(days).select("site_no", "reading_date", totals.alias("counts"), "known_from")
         with staged_rows(known.filter(F.col("known_from") >= F.lit(first)), "known-totals") as (rows, added):
             arranged = rows.repartitionByRange("known_from", "reading_date", "site_no").sortWithinPartitions("known_from", "reading_date", "site_no")
-            with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
                 arranged.write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
     log.info("%s: %d site-dates added for the deliveries from %s to %s", table, added, first, last)

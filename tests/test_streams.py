@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loopcount.operators import parsing, quality
+from loopcount.session import setting
 from loopcount.streaming import ingest
 from loopcount.streaming.runs import BatchRuns
+from loopcount.tables import feature_table
 
 from .test_safety import LINES, line, lines_of
 
@@ -62,6 +64,23 @@ def test_watermark_counts_deliveries_not_batches(spark, tmp_path, per_batch):
     assert {r.d: r.n for r in got} == {d: 96 * n for d, n in kept.items() if n}
 
 
+def _land(spark, landing, rows) -> None:
+    spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(str(landing))
+
+
+def test_ingest_adds_late_lines_and_keeps_all_other_dates(spark, tmp_path):
+    table, landing, bad = "streamed_features", tmp_path / "landing", str(tmp_path / "bad")
+    days = [dt.date(2024, 3, 4) + dt.timedelta(days=k) for k in range(3)]
+    feature_table.ensure_feature_table(spark, table, overwrite=True)
+    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+        for k, day in enumerate([*days, days[0]]):
+            _land(spark, landing, [(k, "a.csv", 1, dt.datetime(2024, 3, 5 + k), line("a", day, 1, 2)), (10 + k, "a.csv", 2, dt.datetime(2024, 3, 5 + k), "bad")])
+            ingest.start_feature_ingest(spark, ingest.read_deliveries(spark, str(landing)), table, str(tmp_path / "ckpt"), bad)
+    got = spark.table(table).groupBy("reading_date").agg(F.count(F.lit(1)).alias("n"), F.sum("vehicle_count").alias("v")).collect()
+    assert {r.reading_date: (r.n, r.v) for r in got} == {days[0]: (96, 384), days[1]: (96, 192), days[2]: (96, 192)}
+    assert sorted(r.line_id for r in spark.read.parquet(bad).collect()) == [10, 11, 12, 13]
+
+
 @pytest.mark.parametrize("length", [1, 4, 16])
 def test_lines_with_long_gaps_are_all_looked_at(spark, length):
     rng = random.Random(length)
