@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from ..operators import features, parsing, quality, volumes
 from ..plans.tally import tallied
+from ..session import setting
 from ..staging import staged_rows
 from ..tables import feature_table
 from .runs import BatchRuns
@@ -99,7 +100,8 @@ def start_slot_totals(
     totals = _series_runs(lines.sparkSession, totals_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with tallied(batch) as tally:
+        # a stream that keeps state plans without adaptive execution, which would leave a small file per shuffle partition
+        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"), tallied(batch) as tally:
             if quarantine_path:
                 tally.invalid.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id:012d}")
             totals.write(tally.series, batch_id)

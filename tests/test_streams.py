@@ -81,6 +81,15 @@ def test_ingest_adds_late_lines_and_keeps_all_other_dates(spark, tmp_path):
     assert sorted(r.line_id for r in spark.read.parquet(bad).collect()) == [10, 11, 12, 13]
 
 
+def test_small_batches_without_repeats_leave_one_file(spark, tmp_path):
+    rows = [(k, "a.csv", k, dt.datetime(2024, 3, 5), line(f"s{k // 2}", "2024-03-04", 1, 1)) for k in range(40)]
+    _land(spark, tmp_path / "landing", rows)
+    out = tmp_path / "out"
+    ingest.start_slot_totals(ingest.read_deliveries(spark, str(tmp_path / "landing")), str(out), str(tmp_path / "ckpt"), dedup_texts=True)
+    assert len(list(out.glob("*/part-*.parquet"))) == 1
+    assert {(r.lines, r.counts[0]) for r in ingest.read_slot_totals_series(spark, str(out)).collect()} == {(1, 1)}
+
+
 @pytest.mark.parametrize("length", [1, 4, 16])
 def test_lines_with_long_gaps_are_all_looked_at(spark, length):
     rng = random.Random(length)
