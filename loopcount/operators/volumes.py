@@ -19,6 +19,8 @@ from ..functions.cells import SLOTS
 from ..functions.keys import slot_start
 from .parsing import VALID, parse_lines, valid_lines
 
+HOURS = 24
+
 
 def sum_slots(valid: DataFrame, keys: list[str], *more: F.Column) -> DataFrame:
     """Per group of ``keys``: ``lines`` (valid lines, repeats included),
@@ -45,11 +47,18 @@ def sum_valid_slots(parsed: DataFrame, keys: list[str]) -> DataFrame:
     return agg.select(*keys, "lines", F.array(*[f"_s{s}" for s in range(SLOTS)]).alias("counts"))
 
 
-def added_series(parts: DataFrame) -> DataFrame:
-    """Partial series (``site_no, reading_date, lines, counts``) added up per site and date."""
-    sums = [F.sum(F.get("counts", F.lit(s))).alias(f"_s{s}") for s in range(SLOTS)]
+def sum_hours(valid: DataFrame, keys: list[str]) -> DataFrame:
+    """``sum_slots`` by clock hour: ``counts`` has 24 sums, a quarter of the work where nobody asks for slots."""
+    sums = [F.sum(c).alias(f"_h{h}") for h, c in enumerate(hourly_counts())]
+    agg = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), *sums)
+    return agg.select(*keys, "lines", F.array(*[f"_h{h}" for h in range(HOURS)]).alias("counts"))
+
+
+def added_series(parts: DataFrame, length: int = SLOTS) -> DataFrame:
+    """Partial series (``site_no, reading_date, lines, counts``) added up per site and date; ``counts`` has ``length`` sums."""
+    sums = [F.sum(F.get("counts", F.lit(s))).alias(f"_s{s}") for s in range(length)]
     agg = parts.groupBy("site_no", "reading_date").agg(F.sum("lines").alias("lines"), *sums)
-    return agg.select("site_no", "reading_date", "lines", F.array(*[f"_s{s}" for s in range(SLOTS)]).alias("counts"))
+    return agg.select("site_no", "reading_date", "lines", F.array(*[f"_s{s}" for s in range(length)]).alias("counts"))
 
 
 def site_day_series(lines: DataFrame) -> DataFrame:
@@ -89,6 +98,17 @@ def hour_rows(days: DataFrame, keys: list[str], hours: list, name: str) -> DataF
     return e.select(*keys, start.alias("hour_start"), F.col("v").alias(name))
 
 
+def hours_of_series(series: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """One row per clock hour of each row of ``series``, its four slots of ``counts`` added up as ``name``.
+
+    Hours are made before they are summed: all 24 sums right above the 96 of an
+    aggregation make a method that the JVM refuses to compile."""
+    e = series.select(*keys, "reading_date", "counts", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
+    start = F.col("reading_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("h"))
+    volume = sum(F.get("counts", F.col("h") * 4 + q).cast("bigint") for q in range(4))
+    return e.select(*keys, start.alias("hour_start"), volume.alias(name))
+
+
 def daily_total(counts: str = "counts"):
     """Sum of a 96-slot vector, expressed without higher-order functions."""
     return sum(F.get(counts, F.lit(s)).cast("bigint") for s in range(SLOTS))
@@ -103,7 +123,7 @@ def daily_site_volume(lines: DataFrame) -> DataFrame:
 
 def hourly_site_volume(lines: DataFrame) -> DataFrame:
     """Vehicles per site and clock hour: 24 rows per site-date."""
-    return hour_rows(site_day_series(lines), ["site_no"], hourly_counts(), "hourly_volume")
+    return hours_of_series(site_day_series(lines), ["site_no"], "hourly_volume")
 
 
 def hourly_pivot(lines: DataFrame) -> DataFrame:

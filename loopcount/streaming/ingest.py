@@ -123,6 +123,11 @@ def _series_runs(spark: SparkSession, path: str) -> BatchRuns:
     return BatchRuns(spark, path, SERIES_SCHEMA, volumes.added_series)
 
 
+def _hour_runs(spark: SparkSession, path: str) -> BatchRuns:
+    """Runs of series with one sum per clock hour."""
+    return BatchRuns(spark, path, SERIES_SCHEMA, lambda parts: volumes.added_series(parts, volumes.HOURS))
+
+
 def _mark_runs(spark: SparkSession, path: str) -> BatchRuns:
     return BatchRuns(spark, path, MARK_SCHEMA, lambda marks: marks.agg(F.max("newest").alias("newest"), F.sum("dropped").alias("dropped")))
 
@@ -139,28 +144,30 @@ def start_hourly_watermark(
 
     Deliveries are told apart by ``received_at``; a batch may take many, but
     each must come whole in one batch.  A batch's lines are parsed once, into
-    sums per delivery, site and day.  A running maximum over the deliveries in
+    hourly sums per delivery, site and day.  A running maximum over the deliveries in
     order, from the newest date of all earlier batches on, says which of the
-    sums are too late.  The others go to ``out_path/totals``; the newest date and
+    sums are too late.  The others go to ``out_path/hours``; the newest date and
     the number of dropped lines to ``out_path/marks``.  Both are written per
     batch, so a retried batch rewrites exactly its own output.  (Spark's
     built-in watermark filters late rows with the watermark of the batch before
     the previous one, later than this rule requires.)"""
     spark = lines.sparkSession
-    totals, marks = _series_runs(spark, f"{out_path}/totals"), _mark_runs(spark, f"{out_path}/marks")
+    hours, marks = _hour_runs(spark, f"{out_path}/hours"), _mark_runs(spark, f"{out_path}/marks")
     reached: list = []  # the newest date of all batches so far, read from the marks when the query (re)starts
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and not hours.cover(last=batch_id - 1):
+            raise ValueError(f"{hours.path} lacks the sums of earlier batches; load all files again with a new checkpoint")
         if not reached:
             reached.append(marks.read(before=batch_id).agg(F.max("newest")).first()[0])
-        sums = volumes.sum_slots(parsing.valid_lines(batch), ["received_at", "site_no", "reading_date"])
+        sums = volumes.sum_hours(parsing.valid_lines(batch), ["received_at", "site_no", "reading_date"])
         with staged_rows(sums, "delivery-sums") as (sums, _):
             earlier = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
             newest = F.greatest(F.max("newest").over(earlier), F.lit(reached[0]).cast("date"))
             deliveries = sums.groupBy("received_at").agg(F.max("reading_date").alias("newest"))  # a batch takes few
             judged = sums.join(deliveries.select("received_at", F.date_sub(newest, delay_days).alias("watermark")), "received_at")
             late = F.coalesce(F.col("reading_date") < F.col("watermark"), F.lit(False))
-            totals.write(volumes.added_series(judged.filter(~late)), batch_id)
+            hours.write(volumes.added_series(judged.filter(~late), volumes.HOURS), batch_id)
             mark = judged.agg(F.max("reading_date").alias("newest"), F.coalesce(F.sum(F.when(late, F.col("lines"))), F.lit(0)).alias("dropped"))
             marks.write(mark, batch_id)
             reached[0] = marks.read().agg(F.max("newest")).first()[0]
@@ -177,14 +184,10 @@ def dropped_lines(spark: SparkSession, out_path: str) -> int:
 
 def read_watermarked_hourly(spark: SparkSession, out_path: str) -> DataFrame:
     """Hourly totals per site over the kept lines."""
-    series = read_slot_totals_series(spark, f"{out_path}/totals")
-    hours = F.array(*[F.struct(F.lit(h).alias("h"), c.alias("v")) for h, c in enumerate(volumes.hourly_counts())])
-    e = series.select("site_no", "reading_date", F.inline(hours))
-    return e.select(
-        "site_no",
-        (F.col("reading_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("h"))).alias("hour_start"),
-        F.col("v").cast("bigint").alias("hourly_volume"),
-    )
+    series = volumes.added_series(_hour_runs(spark, f"{out_path}/hours").read(), volumes.HOURS)
+    e = series.select("site_no", "reading_date", F.posexplode("counts").alias("h", "hourly_volume"))
+    start = F.col("reading_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("h"))
+    return e.select("site_no", start.alias("hour_start"), "hourly_volume")
 
 
 def read_slot_totals_series(spark: SparkSession, totals_path: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from loopcount.operators import parsing, quality
+from loopcount.operators import parsing, quality, volumes
 from loopcount.session import setting
 from loopcount.streaming import ingest
 from loopcount.streaming.runs import BatchRuns
@@ -64,6 +65,27 @@ def test_watermark_counts_deliveries_not_batches(spark, tmp_path, per_batch):
     assert {r.d: r.n for r in got} == {d: 96 * n for d, n in kept.items() if n}
 
 
+def test_hourly_totals_stay_small_enough_to_compile(spark, tmp_path, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which takes many times as long."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, landing, [(1, "a.csv", 1, dt.datetime(2024, 3, 5), line("a", dt.date(2024, 3, 4), 1, 1))])
+    lines = spark.read.parquet(landing)
+    ingest.start_hourly_watermark(ingest.read_deliveries(spark, landing), out, str(tmp_path / "ckpt"))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        for hourly in (ingest.read_watermarked_hourly(spark, out), volumes.hourly_site_volume(lines)):
+            capsys.readouterr()
+            hourly.explain("codegen")
+            sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) < 8000
+
+
+def test_plain_lines_are_told_from_those_that_need_cleaning(spark):
+    cells = {"7": 7, "+7": 7, " 7 ": 7, "-0": 0, "-5": 0, "-x": 0, "": 0, "2147483647": 2147483647, "2147483648": None, "x": None, "\t7": None, "7\x01": None}
+    rows = [(i, "a.csv", i, dt.datetime(2024, 3, 5), ",".join(["s", "2024-03-04", "1", cell, *["1"] * 95])) for i, cell in enumerate(cells)]
+    found = {r.line_id: r.counts[0] for r in parsing.valid_lines(spark.createDataFrame(rows, LINES)).select("line_id", "counts").collect()}
+    assert found == {i: n for i, n in enumerate(cells.values()) if n is not None}
+
+
 def _land(spark, landing, rows) -> None:
     spark.createDataFrame(rows, LINES).coalesce(1).write.mode("append").parquet(str(landing))
 
